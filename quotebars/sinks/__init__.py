@@ -1,0 +1,27 @@
+"""Sinks: Parquet datasets, named tables and the insert-only spread store."""
+
+from quotebars.sinks.datasets import (
+    append_rows,
+    dataset_exists,
+    ensure_table,
+    overwrite_partitions,
+    overwrite_symbols,
+    snapshot_table,
+    write_if_absent,
+)
+from quotebars.sinks.store import DuplicateBatchKeys, SpreadStore, StagedLoad, compact, export_sorted
+
+__all__ = [
+    "DuplicateBatchKeys",
+    "SpreadStore",
+    "StagedLoad",
+    "append_rows",
+    "compact",
+    "dataset_exists",
+    "ensure_table",
+    "export_sorted",
+    "overwrite_partitions",
+    "overwrite_symbols",
+    "snapshot_table",
+    "write_if_absent",
+]
