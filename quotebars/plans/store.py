@@ -13,6 +13,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from quotebars import schemas
 from quotebars.config import FIRST_QUARTER_2024, TimeRange, utc_session, work_dir
@@ -157,7 +158,7 @@ def month_partitioned(df: DataFrame, path: str) -> DataFrame:
     """Write spread bars partitioned by symbol and month; replace only those partitions."""
     with_month = df.withColumn("month", F.regexp_replace(F.substring("TIME", 1, 7), r"\.", "-"))
     overwrite_partitions(with_month, path, ["SYMBOL", "month"])
-    schema = schemas.SPREAD_BARS.add("month", "string")
+    schema = StructType([*schemas.SPREAD_BARS.fields, StructField("month", StringType())])
     return df.sparkSession.read.schema(schema).parquet(path).select(*schemas.SPREAD_COLUMNS, "month")
 
 
