@@ -111,14 +111,16 @@ def latest_bars_in_range(feeds: PublicFeeds, rng: TimeRange, flags: DataFrame) -
     return keep_last(bars, ["symbol", "minute"], "seq")
 
 
-def public_spread_detail(feeds: PublicFeeds, rng: TimeRange) -> DataFrame:
+def public_spread_detail(feeds: PublicFeeds, rng: TimeRange, flags: DataFrame | None = None) -> DataFrame:
     """Every kept bar with its feed, minute statistics and resolved values.
 
     Columns: the bar (``symbol, minute, ts, open, high, low, close,
     tick_volume, seq``), ``contract, feed, spread_tick, tick_count`` and the
-    resolved ``SPREAD`` and ``TICK_VOLUME``.
+    resolved ``SPREAD`` and ``TICK_VOLUME``.  ``flags`` (from
+    :func:`feed_choice`) may be given when ``feeds`` hold only part of the
+    data, e.g. the minutes an incremental refresh recomputes.
     """
-    flags = feed_choice(feeds, rng)
+    flags = flags if flags is not None else feed_choice(feeds, rng)
     bars = latest_bars_in_range(feeds, rng, flags)
     stats = chosen_minute_stats(feeds, rng, flags).select("symbol", "minute", "spread_tick", "tick_count")
     joined = join_one_to_one(bars, stats, ["symbol", "minute"], "left")

@@ -79,7 +79,8 @@ def ensure_table(
         f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(schema)}) USING parquet "
         f"PARTITIONED BY (`{partition_col}`) LOCATION '{path}'"
     )
-    spark.catalog.recoverPartitions(name)
+    if dataset_exists(spark, path):
+        spark.catalog.recoverPartitions(name)
     return spark.table(name).select(*[f.name for f in schema.fields])
 
 

@@ -32,6 +32,7 @@ from quotebars.operators.joins import JoinCardinalityError
 COMMIT_SCHEMA = StructType(
     [
         StructField("load_id", StringType()),
+        StructField("attempt", StringType()),
         StructField("rows", LongType()),
         StructField("committed_at", StringType()),
     ]
@@ -51,9 +52,14 @@ class StagedLoad:
     """A load whose rows are written but not yet committed."""
 
     load_id: str
+    attempt: str
     batch: DataFrame  # the staged batch, read back from files
     counts: DataFrame  # new rows per symbol of the batch, 0 included
 
+    @property
+    def folder(self) -> str:
+        return f"{self.load_id}.{self.attempt}"
+
 
 class SpreadStore:
     """Insert-only store of spread bars keyed by ``(SYMBOL, TIME)``."""
@@ -87,9 +93,16 @@ class SpreadStore:
         except AnalysisException:
             return []
 
+    def committed(self) -> dict[str, str]:
+        """Finished loads: load id to the folder of the attempt that committed it."""
+        out: dict[str, str] = {}
+        for r in sorted(self._commit_rows(), key=lambda r: r["committed_at"] or ""):
+            out.setdefault(r["load_id"], f"{r['load_id']}.{r['attempt']}")
+        return out
+
     def committed_loads(self) -> list[str]:
         """Ids of the finished loads (one small marker per load)."""
-        return sorted({r["load_id"] for r in self._commit_rows()})
+        return sorted(self.committed())
 
     def _base(self) -> DataFrame | None:
         if self.base is None:
@@ -111,9 +124,8 @@ class SpreadStore:
 
     def read(self) -> DataFrame:
         """Every stored row: the base plus committed loads, eight columns in order."""
-        added = self._load_rows([i for i in self.committed_loads() if i != "created"]).select(
-            *schemas.SPREAD_COLUMNS
-        )
+        folders = [f for load_id, f in self.committed().items() if load_id != "created"]
+        added = self._load_rows(folders).select(*schemas.SPREAD_COLUMNS)
         base = self._base()
         return added if base is None else base.unionByName(added)
 
@@ -122,27 +134,30 @@ class SpreadStore:
     def ensure(self) -> "SpreadStore":
         """Create the store, empty with the eight columns, when it does not exist."""
         if not self.exists():
-            self._commit("created", 0)
+            self._commit("created", "0", 0)
         return self
 
-    def _commit(self, load_id: str, rows: int) -> None:
+    def _commit(self, load_id: str, attempt: str, rows: int) -> None:
         marker = self.spark.createDataFrame(
-            [(load_id, rows, datetime.now(timezone.utc).isoformat())], COMMIT_SCHEMA
+            [(load_id, attempt, rows, datetime.now(timezone.utc).isoformat())], COMMIT_SCHEMA
         )
         marker.coalesce(1).write.mode("ignore").json(f"{self.commits_path}/{load_id}")
 
-    def stage(self, batch: DataFrame, keys: list[str] | None = None) -> StagedLoad:
+    def stage(self, batch: DataFrame, keys: list[str] | None = None, load_id: str | None = None) -> StagedLoad:
         """Write the batch and its new rows, without making them visible.
 
         The batch is written once to the staging folder (so the plan that
         produced it runs once), checked for repeated keys, compared with the
-        committed rows, and its new rows are written as an uncommitted load.
+        committed rows, and its new rows are written as an uncommitted
+        attempt of the load.
         """
         keys = keys or schemas.SPREAD_KEY
         self.ensure()
-        load_id = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        batch.select(*schemas.SPREAD_COLUMNS).write.parquet(self.staging_path(load_id))
-        staged = self.spark.read.schema(schemas.SPREAD_BARS).parquet(self.staging_path(load_id))
+        load_id = load_id or f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        attempt = uuid.uuid4().hex[:12]
+        folder = f"{load_id}.{attempt}"
+        batch.select(*schemas.SPREAD_COLUMNS).write.parquet(self.staging_path(folder))
+        staged = self.spark.read.schema(schemas.SPREAD_BARS).parquet(self.staging_path(folder))
 
         repeated = staged.groupBy(*keys).count().where("count > 1").limit(1).collect()
         if repeated:
@@ -150,37 +165,49 @@ class SpreadStore:
 
         new = staged.join(self._stored_keys(staged, keys), keys, "left_anti")
         new.repartition("SYMBOL", F.substring("TIME", 1, 10)).write.partitionBy("SYMBOL").parquet(
-            f"{self.loads_path}/load={load_id}"
+            f"{self.loads_path}/load={folder}"
         )
+        return StagedLoad(load_id, attempt, staged, self._counts(folder))
 
+    def _counts(self, folder: str) -> DataFrame:
+        """New rows per symbol of a load attempt, from its immutable files (0 included)."""
         written = (
             self.spark.read.schema(schemas.SPREAD_BARS)
-            .parquet(f"{self.loads_path}/load={load_id}")
+            .parquet(f"{self.loads_path}/load={folder}")
             .groupBy("SYMBOL")
             .agg(F.count(F.lit(1)).alias("new_rows"))
         )
-        counts = (
+        staged = self.spark.read.schema(schemas.SPREAD_BARS).parquet(self.staging_path(folder))
+        return (
             staged.select("SYMBOL")
             .distinct()
             .join(written, "SYMBOL", "left")
             .select("SYMBOL", F.coalesce("new_rows", F.lit(0)).cast("bigint").alias("new_rows"))
         )
-        return StagedLoad(load_id, staged, counts)
 
     def commit(self, staged: StagedLoad) -> DataFrame:
         """Make a staged load visible; returns its new-row counts per symbol."""
         total = staged.counts.agg(F.coalesce(F.sum("new_rows"), F.lit(0))).first()[0]
-        self._commit(staged.load_id, int(total))
-        return staged.counts
+        self._commit(staged.load_id, staged.attempt, int(total))
+        return self.load_counts(staged.load_id)
+
+    def load_counts(self, load_id: str) -> DataFrame:
+        """New rows per symbol that a committed load added."""
+        return self._counts(self.committed()[load_id])
 
-    def insert_new(self, batch: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    def insert_new(
+        self, batch: DataFrame, keys: list[str] | None = None, load_id: str | None = None
+    ) -> DataFrame:
         """Append the batch rows whose key is not stored yet; stored rows always win.
 
         Returns one row per symbol of the batch with ``new_rows`` (0 included).
         Fails, writing nothing visible, when the batch repeats a key.  A rerun
-        with the same batch adds nothing.
+        with the same batch adds nothing; a rerun with the same ``load_id``
+        after that load committed writes nothing and returns its counts.
         """
-        return self.commit(self.stage(batch, keys))
+        if load_id is not None and load_id in self.committed():
+            return self.load_counts(load_id)
+        return self.commit(self.stage(batch, keys, load_id))
 
     def _stored_keys(self, staged: DataFrame, keys: list[str]) -> DataFrame:
         """Stored keys, limited to the batch's symbols and ``TIME`` range.
