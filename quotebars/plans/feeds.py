@@ -30,7 +30,7 @@ from quotebars.sources.feeds import (
     read_public_ticks,
     read_terminal_bars,
     read_terminal_ticks,
-    split_backup_ticks,
+    readable_backup_ticks,
 )
 
 # Window of the range and month filter examples: 2024-02-10 to 2024-03-05.
@@ -55,7 +55,7 @@ def all_tick_minute_stats(tables: FeedTables) -> DataFrame:
 
 def all_backup_minute_stats(tables: FeedTables) -> DataFrame:
     """Minute statistics of every readable backup tick (all symbols)."""
-    return fallback_minute_stats(split_backup_ticks(tables.backup_ticks())[0])
+    return fallback_minute_stats(readable_backup_ticks(tables.backup_ticks()))
 
 
 def latest_bar_per_minute(bars_raw: DataFrame) -> DataFrame:
@@ -147,7 +147,7 @@ def run_skipped_symbols(spark: SparkSession, root: str, rng: TimeRange = FIRST_Q
     primary = filter_epoch_ms_range(t.quote_ticks(), rng).select("symbol")
     backup_ts = F.col("ts")
     backup = (
-        split_backup_ticks(t.backup_ticks())[0]
+        readable_backup_ticks(t.backup_ticks())
         .where(backup_ts.between(F.lit(rng.start), F.lit(rng.end)))
         .select("symbol")
     )

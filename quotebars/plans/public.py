@@ -18,6 +18,7 @@ Plan shape (one lazy plan for all symbols):
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ from quotebars.operators.aggregates import tick_minute_stats
 from quotebars.operators.dedupe import keep_last
 from quotebars.operators.filters import in_months_ms, to_spread_bars
 from quotebars.operators.joins import choose_tick_feed, join_one_to_one
-from quotebars.sources.feeds import FeedTables, normalize_bars, normalize_ticks, split_backup_ticks
+from quotebars.sources.feeds import FeedTables, normalize_bars, normalize_ticks, readable_backup_ticks
 
 
 @dataclass(frozen=True)
@@ -49,6 +50,11 @@ class PublicFeeds:
             tables.backup_ticks(),
         )
 
+    @cached_property
+    def backup_clean(self) -> DataFrame:
+        """Readable backup ticks; unreadable times are set aside by the reader."""
+        return readable_backup_ticks(self.backup_ticks)
+
 
 def primary_symbols(feeds: PublicFeeds, rng: TimeRange) -> DataFrame:
     """Symbols with a primary tick (known time) in the whole months of the run."""
@@ -56,26 +62,22 @@ def primary_symbols(feeds: PublicFeeds, rng: TimeRange) -> DataFrame:
     return feeds.quote_ticks.where(dt.isNotNull() & in_months_ms(dt, rng)).select("symbol").distinct()
 
 
-def backup_ticks_clean(feeds: PublicFeeds) -> DataFrame:
-    """Readable backup ticks; unreadable times are set aside by the reader."""
-    return split_backup_ticks(feeds.backup_ticks)[0]
-
-
 def backup_symbols(feeds: PublicFeeds, rng: TimeRange) -> DataFrame:
     """Symbols with a readable backup tick in the whole months of the run."""
     lo, hi = rng.months()
     ts = F.col("ts")
-    return backup_ticks_clean(feeds).where((ts >= F.lit(lo)) & (ts < F.lit(hi))).select("symbol").distinct()
+    return feeds.backup_clean.where((ts >= F.lit(lo)) & (ts < F.lit(hi))).select("symbol").distinct()
 
 
 def feed_choice(feeds: PublicFeeds, rng: TimeRange) -> DataFrame:
     """Per listed symbol: ``symbol, contract, feed`` (primary, backup or none).
 
     Failover is judged per symbol on whole calendar months, never per minute.
-    The result has one row per instrument, so it is broadcast to the joins.
+    The result has one row per instrument; Spark broadcasts it to the joins
+    while it is under the broadcast threshold (checked on the plan's size
+    estimate and again at run time), and shuffles it beyond that.
     """
-    flags = choose_tick_feed(feeds.instruments, primary_symbols(feeds, rng), backup_symbols(feeds, rng))
-    return F.broadcast(flags)
+    return choose_tick_feed(feeds.instruments, primary_symbols(feeds, rng), backup_symbols(feeds, rng))
 
 
 def chosen_minute_stats(feeds: PublicFeeds, rng: TimeRange, flags: DataFrame) -> DataFrame:
@@ -94,7 +96,7 @@ def chosen_minute_stats(feeds: PublicFeeds, rng: TimeRange, flags: DataFrame) ->
     hi = F.timestamp_millis(F.lit(rng.after_last_minute_ms))
     ts = F.col("ts")
     backup = (
-        backup_ticks_clean(feeds)
+        feeds.backup_clean
         .where((ts >= lo) & (ts < hi))
         .join(flags.where(F.col("feed") == "backup").select("symbol"), "symbol", "left_semi")
         .select("symbol", "ts", "bid", "ask", F.lit(1.0).alias("vol"))
@@ -114,9 +116,10 @@ def latest_bars_in_range(feeds: PublicFeeds, rng: TimeRange, flags: DataFrame) -
 def public_spread_detail(feeds: PublicFeeds, rng: TimeRange, flags: DataFrame | None = None) -> DataFrame:
     """Every kept bar with its feed, minute statistics and resolved values.
 
-    Columns: the bar (``symbol, minute, ts, open, high, low, close,
-    tick_volume, seq``), ``contract, feed, spread_tick, tick_count`` and the
-    resolved ``SPREAD`` and ``TICK_VOLUME``.  ``flags`` (from
+    Columns: the bar (``symbol, minute, ts, open, high, low, close, seq`` and
+    its own volume as ``bar_volume``), ``contract, feed, spread_tick,
+    tick_count`` and the resolved ``SPREAD`` and ``TICK_VOLUME``.  (Column
+    names resolve case-insensitively, hence ``bar_volume``.)  ``flags`` (from
     :func:`feed_choice`) may be given when ``feeds`` hold only part of the
     data, e.g. the minutes an incremental refresh recomputes.
     """
@@ -124,10 +127,12 @@ def public_spread_detail(feeds: PublicFeeds, rng: TimeRange, flags: DataFrame |
     bars = latest_bars_in_range(feeds, rng, flags)
     stats = chosen_minute_stats(feeds, rng, flags).select("symbol", "minute", "spread_tick", "tick_count")
     joined = join_one_to_one(bars, stats, ["symbol", "minute"], "left")
-    return joined.withColumn(
-        "SPREAD", resolve_spread("spread_tick", "high", "low", "contract")
-    ).withColumn(
-        "TICK_VOLUME", resolve_tick_volume("tick_volume", "tick_count", F.col("feed") != "none")
+    return joined.select(
+        "symbol", "minute", "ts", "open", "high", "low", "close", "seq",
+        F.col("tick_volume").alias("bar_volume"),
+        "contract", "feed", "spread_tick", "tick_count",
+        resolve_spread("spread_tick", "high", "low", "contract").alias("SPREAD"),
+        resolve_tick_volume("tick_volume", "tick_count", F.col("feed") != "none").alias("TICK_VOLUME"),
     )
 
 
@@ -141,8 +146,8 @@ def spread_source_audit(feeds: PublicFeeds, rng: TimeRange) -> DataFrame:
     d = public_spread_detail(feeds, rng)
     has_feed = F.col("feed") != "none"
     tick = F.col("spread_tick").isNotNull()
-    from_bar = has_feed & F.col("tick_volume").isNotNull()
-    from_ticks = has_feed & F.col("tick_volume").isNull() & F.col("tick_count").isNotNull()
+    from_bar = has_feed & F.col("bar_volume").isNotNull()
+    from_ticks = has_feed & F.col("bar_volume").isNull() & F.col("tick_count").isNotNull()
     return d.groupBy(F.col("symbol").alias("SYMBOL"), "feed").agg(
         F.count(F.lit(1)).alias("bars"),
         F.count_if(tick).alias("tick_spread"),
@@ -224,25 +229,46 @@ bars AS (
   FROM quote_bars
   WHERE datetime BETWEEN {start_ms} AND {end_ms} AND symbol IN (SELECT symbol FROM inst)
   QUALIFY row_number() OVER (PARTITION BY symbol, date_trunc('minute', epoch_ms(datetime))
-                             ORDER BY seq DESC) = 1)
-SELECT b.symbol AS SYMBOL, strftime(b.ts, '%Y.%m.%d %H:%M:%S') AS "TIME",
-       b.open AS OPEN, b.high AS HIGH, b.low AS LOW, b.close AS CLOSE,
-       CAST(CASE WHEN f.feed = 'none' THEN 0 ELSE coalesce(b.vol, s.tick_count, 0) END AS BIGINT)
-         AS TICK_VOLUME,
-       f.contract * coalesce(s.spread_tick, b.high - b.low) AS SPREAD
-FROM bars b JOIN feed f ON f.symbol = b.symbol
-LEFT JOIN stats s ON s.symbol = b.symbol AND s.minute = b.minute
+                             ORDER BY seq DESC) = 1),
+detail AS (
+  SELECT b.*, f.feed, f.contract, s.spread_tick, s.tick_count
+  FROM bars b JOIN feed f ON f.symbol = b.symbol
+  LEFT JOIN stats s ON s.symbol = b.symbol AND s.minute = b.minute)
+{final}
 """
 
+PUBLIC_SPREAD_BARS_FINAL = """
+SELECT symbol AS SYMBOL, strftime(ts, '%Y.%m.%d %H:%M:%S') AS "TIME",
+       open AS OPEN, high AS HIGH, low AS LOW, close AS CLOSE,
+       CAST(CASE WHEN feed = 'none' THEN 0 ELSE coalesce(vol, tick_count, 0) END AS BIGINT) AS TICK_VOLUME,
+       contract * coalesce(spread_tick, high - low) AS SPREAD
+FROM detail
+"""
 
-def public_spread_bars_sql(rng: TimeRange = FIRST_QUARTER_2024) -> str:
+SPREAD_SOURCE_AUDIT_FINAL = """
+SELECT symbol AS SYMBOL, feed, count(*) AS bars,
+       count(*) FILTER (WHERE spread_tick IS NOT NULL) AS tick_spread,
+       count(*) FILTER (WHERE spread_tick IS NULL) AS proxy,
+       count(*) FILTER (WHERE feed <> 'none' AND vol IS NOT NULL) AS vol_from_bar,
+       count(*) FILTER (WHERE feed <> 'none' AND vol IS NULL AND tick_count IS NOT NULL) AS vol_from_ticks,
+       count(*) FILTER (WHERE NOT (feed <> 'none' AND (vol IS NOT NULL OR tick_count IS NOT NULL))) AS vol_zero
+FROM detail GROUP BY symbol, feed
+"""
+
+
+def public_spread_bars_sql(rng: TimeRange = FIRST_QUARTER_2024, final: str = PUBLIC_SPREAD_BARS_FINAL) -> str:
     """DuckDB SQL of :func:`public_spread_bars` over views named after the tables."""
     m0, m1 = rng.months_ms()
     return PUBLIC_SPREAD_BARS_SQL.format(
-        backup_ts=DUCKDB_BACKUP_TS, m0=m0, m1=m1, start_ms=rng.start_ms, end_ms=rng.end_ms
+        backup_ts=DUCKDB_BACKUP_TS, m0=m0, m1=m1, start_ms=rng.start_ms, end_ms=rng.end_ms, final=final
     )
 
 
+def spread_source_audit_sql(rng: TimeRange = FIRST_QUARTER_2024) -> str:
+    """DuckDB SQL of :func:`spread_source_audit`."""
+    return public_spread_bars_sql(rng, SPREAD_SOURCE_AUDIT_FINAL)
+
+
 def with_public_spread_bars_sql(select: str, rng: TimeRange = FIRST_QUARTER_2024) -> str:
     """Wrap ``select`` so it can read the spread bars as ``psb``."""
     return f"WITH psb AS ({public_spread_bars_sql(rng)})\n{select}"

@@ -17,7 +17,7 @@ from quotebars.operators.filters import in_months_ms
 from quotebars.plans.feeds import all_backup_minute_stats, all_tick_minute_stats, feed_row_counts
 from quotebars.plans.public import PublicFeeds, public_spread_bars, public_spread_detail
 from quotebars.plans.terminal import terminal_spread_bars_from_tables
-from quotebars.sources.feeds import FeedTables, split_backup_ticks
+from quotebars.sources.feeds import FeedTables, readable_backup_ticks
 
 # Sampling fraction of the tick audit.
 AUDIT_FRACTION = 0.01
@@ -196,7 +196,7 @@ def run_monthly_feed_choice(spark: SparkSession, root: str, rng: TimeRange = FIR
     lo, hi = rng.months()
     ts = F.col("ts")
     backup = (
-        split_backup_ticks(t.backup_ticks())[0]
+        readable_backup_ticks(t.backup_ticks())
         .where((ts >= F.lit(lo)) & (ts < F.lit(hi)))
         .select("symbol", month_key(ts).alias("month"), F.lit(0).alias("is_primary"))
     )

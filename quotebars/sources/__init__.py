@@ -14,6 +14,7 @@ from quotebars.sources.feeds import (
     read_spread_store,
     read_terminal_bars,
     read_terminal_ticks,
+    readable_backup_ticks,
     split_backup_ticks,
 )
 from quotebars.sources.instruments import listed_instruments, validate_instruments
@@ -33,6 +34,7 @@ __all__ = [
     "read_spread_store",
     "read_terminal_bars",
     "read_terminal_ticks",
+    "readable_backup_ticks",
     "split_backup_ticks",
     "validate_instruments",
 ]

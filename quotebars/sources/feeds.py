@@ -210,9 +210,27 @@ def split_backup_ticks(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, rejected
 
 
+def readable_backup_ticks(raw: DataFrame) -> DataFrame:
+    """Readable rows of the backup feed as ``(symbol, ts, bid, ask)``.
+
+    The same rows as the first output of :func:`split_backup_ticks`, without
+    building the quarantine.
+    """
+    if "bid" not in raw.columns or "ask" not in raw.columns:
+        return raw.sparkSession.createDataFrame([], schemas.BACKUP_TICKS)
+    time_col = "datetime" if "datetime" in raw.columns else raw.columns[0]
+    ts = parse_utc(F.col(f"`{time_col}`").cast("string"))
+    return raw.select(
+        F.col("symbol").cast("string").alias("symbol"),
+        ts.alias("ts"),
+        nan_to_null(F.col("bid").cast("double")).alias("bid"),
+        nan_to_null(F.col("ask").cast("double")).alias("ask"),
+    ).where(F.col("ts").isNotNull())
+
+
 def normalize_backup_ticks(raw: DataFrame) -> DataFrame:
     """Readable rows of the backup feed as ``(symbol, ts, bid, ask)``."""
-    return split_backup_ticks(raw)[0]
+    return readable_backup_ticks(raw)
 
 
 def read_backup_ticks(

@@ -2,55 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotebars import schemas
 
-# The instrument list is a dimension; it is broadcast to every join only while
-# it stays below this many rows, otherwise the joins shuffle like any other.
-MAX_BROADCAST_INSTRUMENTS = 2_000_000
 
+def validate_instruments(instruments: DataFrame) -> DataFrame:
+    """``(symbol, contract)`` of a list that must be clean, checked inside the plan.
 
-class InvalidInstruments(ValueError):
-    """The instrument list has a missing or repeated symbol, or a bad contract."""
-
-
-def validate_instruments(instruments: DataFrame) -> tuple[DataFrame, int]:
-    """Check the list in one pass and return ``(symbol, contract)`` and its size.
-
-    Fails when a symbol is NULL or repeated (exact comparison) or a contract
-    is NULL, NaN or not positive.
+    A NULL or repeated symbol (exact comparison) or a NULL, NaN or
+    non-positive contract makes the query that reads the list fail, so a job
+    over a bad list returns nothing.  The check is a window over the list
+    itself, so it costs no separate job.  Joins with the result are
+    broadcast by Spark while the list is under the broadcast threshold and
+    shuffled beyond it.
     """
-    df = instruments.select("symbol", F.col("contract").cast("double").alias("contract"))
-    per_symbol = df.groupBy("symbol").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(
-            F.when(
-                F.col("contract").isNull() | F.isnan("contract") | (F.col("contract") <= 0), 1
-            ).otherwise(0)
-        ).alias("bad_contract"),
+    df = instruments.select(
+        "symbol",
+        F.col("contract").cast("double").alias("contract"),
+        F.count(F.lit(1)).over(Window.partitionBy("symbol")).alias("__rows"),
+    )
+    per_symbol = F.col("__rows")
+    contract = F.col("contract")
+    problem = (
+        F.when(F.col("symbol").isNull(), F.lit("a NULL symbol"))
+        .when(per_symbol > 1, F.concat(F.lit("repeated symbol "), F.col("symbol")))
+        .when(contract.isNull() | F.isnan(contract) | (contract <= 0), F.concat(F.lit("bad contract of "), F.col("symbol")))
     )
-    check = per_symbol.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
-        F.coalesce(F.sum(F.when(F.col("symbol").isNull(), F.col("n")).otherwise(0)), F.lit(0)).alias("null_symbols"),
-        F.coalesce(F.sum(F.when(F.col("n") > 1, 1).otherwise(0)), F.lit(0)).alias("repeated"),
-        F.coalesce(F.sum("bad_contract"), F.lit(0)).alias("bad_contracts"),
-    ).first()
-    problems = []
-    if check["null_symbols"]:
-        problems.append(f"{check['null_symbols']} NULL symbols")
-    if check["repeated"]:
-        problems.append(f"{check['repeated']} repeated symbols")
-    if check["bad_contracts"]:
-        problems.append(f"{check['bad_contracts']} NULL, NaN or non-positive contracts")
-    if problems:
-        raise InvalidInstruments("invalid instrument list: " + ", ".join(problems))
-    return df, int(check["rows"])
+    return df.where(
+        F.when(problem.isNotNull(), F.raise_error(F.concat(F.lit("invalid instrument list: "), problem))).otherwise(
+            F.lit(True)
+        )
+    ).drop("__rows")
 
 
 def listed_instruments(spark: SparkSession, path: str) -> DataFrame:
-    """Read and validate the instrument list; broadcast it when small enough."""
-    raw = spark.read.schema(schemas.INSTRUMENTS_RAW).parquet(path)
-    df, rows = validate_instruments(raw)
-    return F.broadcast(df) if rows <= MAX_BROADCAST_INSTRUMENTS else df
+    """Read the instrument list and validate it as part of the reading plan."""
+    return validate_instruments(spark.read.schema(schemas.INSTRUMENTS_RAW).parquet(path))

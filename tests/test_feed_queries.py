@@ -8,7 +8,11 @@ from quotebars.plans import feeds, public
 from tests.oracle import assert_same, duck
 
 FEED_JOBS = sorted(feeds.oracle_statements())
-PUBLIC_JOBS = {"public_spread_bars": public.public_spread_bars_sql(), "tick_feed_choice": public.tick_feed_choice_sql()}
+PUBLIC_JOBS = {
+    "public_spread_bars": public.public_spread_bars_sql(),
+    "tick_feed_choice": public.tick_feed_choice_sql(),
+    "spread_source_audit": public.spread_source_audit_sql(),
+}
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
