@@ -52,3 +52,26 @@ def to_spread_bars(df: DataFrame) -> DataFrame:
         F.col("TICK_VOLUME").cast("bigint").alias("TICK_VOLUME"),
         F.col("SPREAD").cast("double").alias("SPREAD"),
     ).select(*schemas.SPREAD_COLUMNS)
+
+
+def sort_by_time(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Spread bars in ascending ``TIME`` within each symbol.
+
+    Range-partitions on ``(SYMBOL, TIME)`` and sorts inside each partition:
+    a hot symbol spans several ordered partitions instead of one task, and a
+    writer that partitions by ``SYMBOL`` keeps the order inside each file.
+    The text ``TIME`` is zero-padded and year-first, so it sorts
+    chronologically.
+    """
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartitionByRange(n, "SYMBOL", "TIME").sortWithinPartitions("SYMBOL", "TIME")
+
+
+def union_batches(*dfs: DataFrame) -> DataFrame:
+    """UNION ALL of batches, matching columns by name; duplicates are kept."""
+    if not dfs:
+        raise ValueError("union_batches needs at least one DataFrame")
+    out = dfs[0]
+    for df in dfs[1:]:
+        out = out.unionByName(df)
+    return out

@@ -18,6 +18,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from quotebars import schemas
 from quotebars.config import FIRST_QUARTER_2024, TimeRange, utc_session, work_dir
 from quotebars.operators.aggregates import chunk_bounds, count_new_rows
+from quotebars.operators.filters import union_batches
 from quotebars.operators.joins import new_rows
 from quotebars.plans.public import PublicFeeds, public_spread_bars
 from quotebars.plans.terminal import terminal_spread_bars_from_tables
@@ -83,7 +84,7 @@ def run_store_batch_conflicts(spark: SparkSession, root: str, rng: TimeRange = F
 def run_union_spread_batches(spark: SparkSession, root: str, rng: TimeRange = FIRST_QUARTER_2024) -> DataFrame:
     """Stored rows and a new batch stacked by column name, duplicates kept."""
     t = _tables(spark, root)
-    return t.spread_store().unionByName(_batch(t, rng))
+    return union_batches(t.spread_store(), _batch(t, rng))
 
 
 # ---- loads --------------------------------------------------------------------------

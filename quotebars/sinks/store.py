@@ -27,6 +27,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from quotebars import schemas
 from quotebars.operators.dedupe import dedupe_keys
+from quotebars.operators.filters import sort_by_time
 from quotebars.operators.joins import JoinCardinalityError
 
 COMMIT_SCHEMA = StructType(
@@ -242,7 +243,5 @@ def export_sorted(df: DataFrame, path: str, partitions: int | None = None) -> Da
     partition, so a hot symbol is spread over several ordered files and
     reading a symbol's files in name order yields ascending ``TIME``.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ordered = df.repartitionByRange(n, "SYMBOL", "TIME").sortWithinPartitions("SYMBOL", "TIME")
-    ordered.write.mode("overwrite").partitionBy("SYMBOL").parquet(path)
+    sort_by_time(df, partitions).write.mode("overwrite").partitionBy("SYMBOL").parquet(path)
     return df.sparkSession.read.schema(schemas.SPREAD_BARS).parquet(path).select(*schemas.SPREAD_COLUMNS)

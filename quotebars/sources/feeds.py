@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -153,19 +154,46 @@ def _restrict(df: DataFrame, instruments: DataFrame | None) -> DataFrame:
     return df.join(instruments.select("symbol"), "symbol", "left_semi")
 
 
+def _scan(
+    spark: SparkSession, path: str, schema: StructType, fmt: str, options: dict[str, str] | None
+) -> DataFrame:
+    """Parquet with the declared schema; text formats by header, as strings.
+
+    Parquet matches declared names in any letter case.  A text file's header
+    may use any case too, so it is read without a schema and the normalisers
+    resolve and cast the columns.
+    """
+    if fmt == "parquet":
+        # Declare only the columns the files have, so an optional column
+        # (a tick feed's ``vol``) stays absent instead of reading as NULL.
+        present = {c.lower() for c in spark.read.options(**(options or {})).parquet(path).columns}
+        declared = StructType([f for f in schema.fields if f.name.lower() in present])
+        return spark.read.schema(declared).options(**(options or {})).parquet(path)
+    opts = {"header": "true", **(options or {})}
+    return spark.read.format(fmt).options(**opts).load(path)
+
+
 def read_public_bars(
-    spark: SparkSession, path: str, instruments: DataFrame | None = None
+    spark: SparkSession,
+    path: str,
+    instruments: DataFrame | None = None,
+    fmt: str = "parquet",
+    options: dict[str, str] | None = None,
 ) -> DataFrame:
     """Public one-minute bars of the listed symbols, all rows kept."""
-    raw = spark.read.schema(schemas.QUOTE_BARS_RAW).parquet(path)
+    raw = _scan(spark, path, schemas.QUOTE_BARS_RAW, fmt, options)
     return _restrict(normalize_bars(raw), instruments)
 
 
 def read_public_ticks(
-    spark: SparkSession, path: str, instruments: DataFrame | None = None
+    spark: SparkSession,
+    path: str,
+    instruments: DataFrame | None = None,
+    fmt: str = "parquet",
+    options: dict[str, str] | None = None,
 ) -> DataFrame:
     """Primary bid/ask ticks of the listed symbols with a known time."""
-    raw = spark.read.schema(schemas.QUOTE_TICKS_RAW).parquet(path)
+    raw = _scan(spark, path, schemas.QUOTE_TICKS_RAW, fmt, options)
     return _restrict(normalize_ticks(raw), instruments)
 
 
@@ -234,10 +262,25 @@ def normalize_backup_ticks(raw: DataFrame) -> DataFrame:
 
 
 def read_backup_ticks(
-    spark: SparkSession, path: str, instruments: DataFrame | None = None
+    spark: SparkSession,
+    path: str,
+    instruments: DataFrame | None = None,
+    fmt: str = "parquet",
+    options: dict[str, str] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """The backup tick feed of the listed symbols: ``(clean, quarantine)``."""
-    clean, rejected = split_backup_ticks(spark.read.parquet(path))
+    """The backup tick feed of the listed symbols: ``(clean, quarantine)``.
+
+    The feed is optional: a path that does not exist means no backup ticks,
+    not an error.
+    """
+    try:
+        if fmt == "parquet":
+            raw = spark.read.options(**(options or {})).parquet(path)
+        else:
+            raw = spark.read.format(fmt).options(**{"header": "true", **(options or {})}).load(path)
+    except AnalysisException:
+        raw = spark.createDataFrame([], schemas.BACKUP_TICKS_RAW)
+    clean, rejected = split_backup_ticks(raw)
     return _restrict(clean, instruments), _restrict(rejected, instruments)
 
 
