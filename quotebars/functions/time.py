@@ -46,9 +46,9 @@ def parse_utc(c: Column | str) -> Column:
     Rows where this is NULL but the text is not are the unreadable ones.
     """
     text = F.trim(_col(c))
-    return F.when(
-        text.rlike(READABLE_TIME_PATTERN), F.try_to_timestamp(text)
-    ).cast("timestamp")
+    parsed = F.when(text.rlike(READABLE_TIME_PATTERN), F.try_to_timestamp(text)).cast("timestamp")
+    # Fractions of a second are kept to the millisecond.
+    return F.timestamp_millis(F.unix_millis(parsed))
 
 
 def floor_minute(c: Column | str) -> Column:

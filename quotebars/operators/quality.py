@@ -31,13 +31,13 @@ def first_failing(checks: list[tuple[str, Column]]) -> Column:
     return expr
 
 
-def split_ticks(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Primary ticks into ``(clean, rejected)``; rejected rows carry one reason.
+def tick_rejection() -> Column:
+    """The first failing check of a primary tick, or NULL for a usable one.
 
     Reasons in order: ``no_time``, ``no_bid``, ``no_ask`` (NULL or NaN),
     ``crossed`` (ask below bid).  A quote with ask equal to bid is fine.
     """
-    reason = first_failing(
+    return first_failing(
         [
             ("no_time", F.col("datetime").isNull()),
             ("no_bid", _missing("bid")),
@@ -45,18 +45,26 @@ def split_ticks(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
             ("crossed", F.col("ask") < F.col("bid")),
         ]
     )
-    tagged = raw.withColumn("reason", reason)
+
+
+def split_ticks(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Primary ticks into ``(clean, rejected)``; rejected rows carry a ``reason``."""
+    tagged = raw.withColumn("reason", tick_rejection())
     return tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(F.col("reason").isNotNull())
 
 
-def bar_quarantine(raw: DataFrame) -> DataFrame:
-    """Public bars with missing or inconsistent prices, with the first failing reason."""
-    prices = ["open", "high", "low", "close"]
+def bar_rejection() -> Column:
+    """The first failing check of a public bar, or NULL for a consistent one.
+
+    Reasons in order: ``missing_price`` (a NULL or NaN price),
+    ``high_below_low``, ``open_outside`` and ``close_outside`` (outside
+    ``[low, high]``, inclusive).
+    """
     missing = F.lit(False)
-    for p in prices:
+    for p in ("open", "high", "low", "close"):
         missing = missing | _missing(p)
     lo, hi = F.col("low"), F.col("high")
-    reason = first_failing(
+    return first_failing(
         [
             ("missing_price", missing),
             ("high_below_low", hi < lo),
@@ -64,7 +72,13 @@ def bar_quarantine(raw: DataFrame) -> DataFrame:
             ("close_outside", ~F.col("close").between(lo, hi)),
         ]
     )
-    return raw.select("seq", "symbol", "datetime", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+def bar_quarantine(raw: DataFrame) -> DataFrame:
+    """Public bars with missing or inconsistent prices, with the first failing reason."""
+    return raw.select("seq", "symbol", "datetime", bar_rejection().alias("reason")).where(
+        F.col("reason").isNotNull()
+    )
 
 
 def quote_sides(ticks: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotebars.config import FIRST_QUARTER_2024, TimeRange, utc_session
+from quotebars.config import FIRST_QUARTER_2024, TimeRange, utc_session, work_dir
 from quotebars.functions import floor_minute, from_epoch_ms, from_epoch_s, local_time_text
 from quotebars.operators.aggregates import (
     chunk_coverage,
@@ -103,9 +103,15 @@ def run_read_public_ticks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_read_backup_ticks(spark: SparkSession, root: str) -> DataFrame:
-    """Readable backup ticks of the listed symbols (unreadable times set aside)."""
+    """Readable backup ticks of the listed symbols; unreadable times go to a quarantine.
+
+    The quarantine (raw values and a reason) is written under a fresh folder;
+    the readable rows are returned.
+    """
     t = _tables(spark, root)
-    return read_backup_ticks(spark, t.path("backup_ticks"), t.instruments())[0]
+    clean, rejected = read_backup_ticks(spark, t.path("backup_ticks"), t.instruments())
+    rejected.write.parquet(f"{work_dir(spark, 'backup-quarantine')}/rows")
+    return clean
 
 
 def run_read_terminal_bars(spark: SparkSession, root: str, rng: TimeRange = FIRST_QUARTER_2024) -> DataFrame:

@@ -10,20 +10,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotebars.config import FIRST_QUARTER_2024, MINUTE_MS, TimeRange, utc_session
+from quotebars.config import FIRST_QUARTER_2024, MINUTE_MS, TimeRange, utc_session, work_dir
 from quotebars.functions import floor_minute, from_epoch_ms, parse_utc
 from quotebars.operators.aggregates import duplicate_keys
 from quotebars.operators.filters import filter_epoch_ms_range
 from quotebars.operators.quality import (
-    bar_quarantine,
+    bar_rejection,
     first_failing,
     late_records,
     null_profile,
     quote_sides,
     series_gaps,
-    split_ticks,
+    tick_rejection,
 )
 from quotebars.plans.feeds import all_tick_minute_stats, latest_bar_per_minute
+from quotebars.sinks.datasets import write_split
 from quotebars.sources.feeds import FeedTables
 
 # The feed tables whose columns are profiled for NULL, NaN and blank values.
@@ -40,13 +41,23 @@ def _minute_of_ms(col: str = "datetime"):
 
 
 def run_quarantine_bad_ticks(spark: SparkSession, root: str) -> DataFrame:
-    """Rejected primary ticks with the first failing reason."""
-    return split_ticks(_tables(spark, root).quote_ticks())[1].select("seq", "symbol", "reason")
+    """Primary ticks split into clean rows and a quarantine; returns the quarantine.
+
+    Both sides are written in one pass under a fresh folder, partitioned by
+    verdict (``clean`` or the reason).
+    """
+    ticks = _tables(spark, root).quote_ticks()
+    tagged = ticks.withColumn("verdict", F.coalesce(tick_rejection(), F.lit("clean")))
+    rejected = write_split(tagged, f"{work_dir(spark, 'tick-quarantine')}/ticks")
+    return rejected.select("seq", "symbol", F.col("verdict").alias("reason"))
 
 
 def run_quarantine_bad_bars(spark: SparkSession, root: str) -> DataFrame:
-    """Public bars whose prices are missing or inconsistent."""
-    return bar_quarantine(_tables(spark, root).quote_bars())
+    """Public bars split into clean rows and a quarantine; returns the quarantine."""
+    bars = _tables(spark, root).quote_bars()
+    tagged = bars.withColumn("verdict", F.coalesce(bar_rejection(), F.lit("clean")))
+    rejected = write_split(tagged, f"{work_dir(spark, 'bar-quarantine')}/bars")
+    return rejected.select("seq", "symbol", "datetime", F.col("verdict").alias("reason"))
 
 
 def run_crossed_quotes(spark: SparkSession, root: str) -> DataFrame:

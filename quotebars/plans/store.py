@@ -155,10 +155,14 @@ def run_snapshot_spread_table(spark: SparkSession, root: str) -> DataFrame:
     return snapshot_table(t.spread_store().where(F.col("TIME") < "2024.01.15"), name, f"{work}/table")
 
 
+def with_month(df: DataFrame) -> DataFrame:
+    """Spread bars with ``month`` ('yyyy-MM') taken from ``TIME``."""
+    return df.withColumn("month", F.regexp_replace(F.substring("TIME", 1, 7), r"\.", "-"))
+
+
 def month_partitioned(df: DataFrame, path: str) -> DataFrame:
     """Write spread bars partitioned by symbol and month; replace only those partitions."""
-    with_month = df.withColumn("month", F.regexp_replace(F.substring("TIME", 1, 7), r"\.", "-"))
-    overwrite_partitions(with_month, path, ["SYMBOL", "month"])
+    overwrite_partitions(with_month(df), path, ["SYMBOL", "month"])
     schema = StructType([*schemas.SPREAD_BARS.fields, StructField("month", StringType())])
     return df.sparkSession.read.schema(schema).parquet(path).select(*schemas.SPREAD_COLUMNS, "month")
 
@@ -168,7 +172,11 @@ def run_month_partitioned_spread_bars(
 ) -> DataFrame:
     """Spread bars written by symbol and month, then read back."""
     t = _tables(spark, root)
-    return month_partitioned(_batch(t, rng), f"{work_dir(spark, 'by-month')}/bars")
+    path = f"{work_dir(spark, 'by-month')}/bars"
+    bars = _batch(t, rng)
+    month_partitioned(bars, path)
+    # Rewriting January replaces only the January partitions.
+    return month_partitioned(bars.where(F.col("TIME") < "2024.02"), path)
 
 
 # ---- terminal datasets -----------------------------------------------------------------

@@ -88,3 +88,14 @@ def snapshot_table(df: DataFrame, name: str, path: str) -> DataFrame:
     """Copy ``df`` into a named table once; later calls leave the table unchanged."""
     df.write.mode("ignore").format("parquet").option("path", path).saveAsTable(name)
     return df.sparkSession.table(name).select(*df.columns)
+
+
+def write_split(tagged: DataFrame, path: str, verdict_col: str = "verdict") -> DataFrame:
+    """Write clean and rejected rows in one pass, partitioned by their verdict.
+
+    ``tagged`` carries a ``verdict`` column: ``clean`` for usable rows, or the
+    rejection reason.  Returns the rejected rows read back (the quarantine);
+    later jobs read ``<path>/verdict=clean`` for the clean rows.
+    """
+    tagged.write.mode("append").partitionBy(verdict_col).parquet(path)
+    return tagged.sparkSession.read.parquet(path).where(F.col(verdict_col) != "clean")

@@ -123,24 +123,30 @@ class SpreadStore:
             return self.spark.createDataFrame([], LOAD_ROWS_SCHEMA)
         return rows.where(F.col("load").isin(load_ids))
 
-    def read(self) -> DataFrame:
+    def read(self, committed: dict[str, str] | None = None) -> DataFrame:
         """Every stored row: the base plus committed loads, eight columns in order."""
-        folders = [f for load_id, f in self.committed().items() if load_id != "created"]
+        committed = self.committed() if committed is None else committed
+        folders = [f for load_id, f in committed.items() if load_id != "created"]
         added = self._load_rows(folders).select(*schemas.SPREAD_COLUMNS)
         base = self._base()
         return added if base is None else base.unionByName(added)
 
     # ---- writing ------------------------------------------------------------
 
-    def ensure(self) -> "SpreadStore":
-        """Create the store, empty with the eight columns, when it does not exist."""
-        if not self.exists():
-            self._commit("created", "0", 0)
-        return self
+    def ensure(self) -> dict[str, str]:
+        """Create the store, empty with the eight columns, when it does not exist.
 
-    def _commit(self, load_id: str, attempt: str, rows: int) -> None:
+        Returns the committed loads, read once.
+        """
+        committed = self.committed()
+        if not committed:
+            self._commit("created", "0")
+            committed = {"created": "created.0"}
+        return committed
+
+    def _commit(self, load_id: str, attempt: str) -> None:
         marker = self.spark.createDataFrame(
-            [(load_id, attempt, rows, datetime.now(timezone.utc).isoformat())], COMMIT_SCHEMA
+            [(load_id, attempt, None, datetime.now(timezone.utc).isoformat())], COMMIT_SCHEMA
         )
         marker.coalesce(1).write.mode("ignore").json(f"{self.commits_path}/{load_id}")
 
@@ -148,23 +154,32 @@ class SpreadStore:
         """Write the batch and its new rows, without making them visible.
 
         The batch is written once to the staging folder (so the plan that
-        produced it runs once), checked for repeated keys, compared with the
-        committed rows, and its new rows are written as an uncommitted
-        attempt of the load.
+        produced it runs once); one aggregate over the staged rows checks for
+        repeated keys and finds the ``TIME`` range; the rows whose key is not
+        committed yet are written as an uncommitted attempt of the load.
         """
         keys = keys or schemas.SPREAD_KEY
-        self.ensure()
+        committed = self.ensure()
         load_id = load_id or f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         attempt = uuid.uuid4().hex[:12]
         folder = f"{load_id}.{attempt}"
         batch.select(*schemas.SPREAD_COLUMNS).write.parquet(self.staging_path(folder))
         staged = self.spark.read.schema(schemas.SPREAD_BARS).parquet(self.staging_path(folder))
 
-        repeated = staged.groupBy(*keys).count().where("count > 1").limit(1).collect()
-        if repeated:
-            raise DuplicateBatchKeys(f"batch repeats key {[repeated[0][k] for k in keys]}; nothing was loaded")
-
-        new = staged.join(self._stored_keys(staged, keys), keys, "left_anti")
+        check = (
+            staged.groupBy(*keys)
+            .agg(F.count(F.lit(1)).alias("n"), F.min("TIME").alias("t"))
+            .agg(F.max("n").alias("most"), F.min("t").alias("lo"), F.max("t").alias("hi"))
+            .first()
+        )
+        if check["most"] is not None and check["most"] > 1:
+            raise DuplicateBatchKeys("the batch repeats a (SYMBOL, TIME) key; nothing was loaded")
+
+        stored = self.read(committed).select(*keys)
+        if check["lo"] is not None:
+            stored = stored.where(F.col("TIME").between(check["lo"], check["hi"]))
+        stored = stored.join(staged.select("SYMBOL").distinct(), "SYMBOL", "left_semi")
+        new = staged.join(stored, keys, "left_anti")
         new.repartition("SYMBOL", F.substring("TIME", 1, 10)).write.partitionBy("SYMBOL").parquet(
             f"{self.loads_path}/load={folder}"
         )
@@ -188,13 +203,13 @@ class SpreadStore:
 
     def commit(self, staged: StagedLoad) -> DataFrame:
         """Make a staged load visible; returns its new-row counts per symbol."""
-        total = staged.counts.agg(F.coalesce(F.sum("new_rows"), F.lit(0))).first()[0]
-        self._commit(staged.load_id, staged.attempt, int(total))
-        return self.load_counts(staged.load_id)
+        self._commit(staged.load_id, staged.attempt)
+        return staged.counts
 
-    def load_counts(self, load_id: str) -> DataFrame:
+    def load_counts(self, load_id: str, committed: dict[str, str] | None = None) -> DataFrame:
         """New rows per symbol that a committed load added."""
-        return self._counts(self.committed()[load_id])
+        committed = self.committed() if committed is None else committed
+        return self._counts(committed[load_id])
 
     def insert_new(
         self, batch: DataFrame, keys: list[str] | None = None, load_id: str | None = None
@@ -206,22 +221,12 @@ class SpreadStore:
         with the same batch adds nothing; a rerun with the same ``load_id``
         after that load committed writes nothing and returns its counts.
         """
-        if load_id is not None and load_id in self.committed():
-            return self.load_counts(load_id)
+        if load_id is not None:
+            committed = self.committed()
+            if load_id in committed:
+                return self.load_counts(load_id, committed)
         return self.commit(self.stage(batch, keys, load_id))
 
-    def _stored_keys(self, staged: DataFrame, keys: list[str]) -> DataFrame:
-        """Stored keys, limited to the batch's symbols and ``TIME`` range.
-
-        The time bounds come from one small aggregate over the staged batch
-        and are pushed into the store's Parquet scans.
-        """
-        bounds = staged.agg(F.min("TIME").alias("lo"), F.max("TIME").alias("hi")).first()
-        stored = self.read().select(*keys)
-        if bounds["lo"] is not None:
-            stored = stored.where(F.col("TIME").between(bounds["lo"], bounds["hi"]))
-        return stored.join(staged.select("SYMBOL").distinct(), "SYMBOL", "left_semi")
-
 
 def compact(source: DataFrame, target: str, keys: list[str] | None = None) -> DataFrame:
     """Rewrite ``source`` with one row per key into a new location and read it back.

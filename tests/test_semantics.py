@@ -191,7 +191,8 @@ def test_store_inserts_only_new_keys_and_reruns_add_nothing(spark, scratch):
     first = _spread_rows(spark, [("A", "2024.01.01 00:00:00", 1.0, 1.0, 1.0, 1.0, 1, 0.1),
                                  ("B", "2024.01.01 00:00:00", 1.0, 1.0, 1.0, 1.0, 1, 0.1)])
     store = SpreadStore(spark, f"{scratch}/store")
-    assert store.ensure().read().count() == 0
+    store.ensure()
+    assert store.read().count() == 0
     assert {r.SYMBOL: r.new_rows for r in store.insert_new(first).collect()} == {"A": 1, "B": 1}
     changed = _spread_rows(spark, [("A", "2024.01.01 00:00:00", 9.0, 9.0, 9.0, 9.0, 9, 9.9),
                                    ("A", "2024.01.01 00:01:00", 2.0, 2.0, 2.0, 2.0, 2, 0.2)])
