@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from quotebars.config import FIRST_QUARTER_2024, TimeRange, utc_session
 from quotebars.functions import floor_minute, from_epoch_ms, month_key
 from quotebars.operators.approx import approx_distinct, approx_quantiles, bernoulli_sample, heavy_keys, top_n_per_key
+from quotebars.operators.dedupe import dedupe_keys
 from quotebars.operators.filters import in_months_ms
 from quotebars.plans.feeds import all_backup_minute_stats, all_tick_minute_stats, feed_row_counts
 from quotebars.plans.public import PublicFeeds, public_spread_bars, public_spread_detail
@@ -206,6 +207,55 @@ def run_monthly_feed_choice(spark: SparkSession, root: str, rng: TimeRange = FIR
     )
 
 
+def spread_bar_drift(fresh: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per symbol and day: how far stored spread bars differ from a fresh run.
+
+    A key stored in several versions is compared through its first version in
+    value order (the one compaction keeps).  ``differing`` counts keys whose
+    six values are not all equal (NULL equal to NULL, NaN equal to NaN);
+    ``max_abs_spread_diff`` is the largest absolute spread difference where
+    both spreads are numbers; ``volume_diff_sum`` sums absolute tick-volume
+    differences.
+    """
+    values = ["OPEN", "HIGH", "LOW", "CLOSE", "TICK_VOLUME", "SPREAD"]
+    first = dedupe_keys(stored, ["SYMBOL", "TIME"]).select(
+        "SYMBOL", "TIME", *[F.col(c).alias(f"s_{c}") for c in values]
+    )
+    j = fresh.join(first, ["SYMBOL", "TIME"])
+    same = F.lit(True)
+    for c in values:
+        same = same & F.col(c).eqNullSafe(F.col(f"s_{c}"))
+    both = ~F.isnan("SPREAD") & ~F.isnan("s_SPREAD")
+    return j.groupBy("SYMBOL", F.to_date(F.to_timestamp("TIME", "yyyy.MM.dd HH:mm:ss")).alias("day")).agg(
+        F.count(F.lit(1)).alias("keys"),
+        F.count_if(~same).alias("differing"),
+        F.max(F.when(both, F.abs(F.col("SPREAD") - F.col("s_SPREAD")))).alias("max_abs_spread_diff"),
+        F.coalesce(F.sum(F.abs(F.col("TICK_VOLUME") - F.col("s_TICK_VOLUME"))), F.lit(0))
+        .cast("bigint")
+        .alias("volume_diff_sum"),
+    )
+
+
+def run_spread_bar_drift(spark: SparkSession, root: str, rng: TimeRange = FIRST_QUARTER_2024) -> DataFrame:
+    """Stored spread bars against a fresh run of the public job, per symbol and day."""
+    t = _tables(spark, root)
+    return spread_bar_drift(public_spread_bars(PublicFeeds.from_tables(t), rng), t.spread_store())
+
+
+def run_symbol_feed_switches(spark: SparkSession, root: str, rng: TimeRange = FIRST_QUARTER_2024) -> DataFrame:
+    """Per listed symbol and month with ticks: the feed, the previous month's feed, and a switch flag."""
+    months = run_monthly_feed_choice(spark, root, rng)
+    w = Window.partitionBy("symbol").orderBy("month")
+    prev = F.lag("feed").over(w)
+    return months.select(
+        "symbol",
+        "month",
+        "feed",
+        prev.alias("previous_feed"),
+        (prev.isNotNull() & (F.col("feed") != prev)).alias("switched"),
+    )
+
+
 # ---- DuckDB statements --------------------------------------------------------
 
 DAILY_SPREAD_SUMMARY_SQL = """
@@ -289,6 +339,32 @@ SELECT k.symbol, k.month,
 FROM k WHERE k.symbol IN (SELECT symbol FROM instruments)
 """
 
+SPREAD_BAR_DRIFT_SQL = """
+SELECT p.SYMBOL, strptime(substr(p."TIME", 1, 10), '%Y.%m.%d')::DATE AS day, count(*) AS keys,
+       count(*) FILTER (WHERE NOT (
+         p.OPEN IS NOT DISTINCT FROM s.OPEN AND p.HIGH IS NOT DISTINCT FROM s.HIGH
+         AND p.LOW IS NOT DISTINCT FROM s.LOW AND p.CLOSE IS NOT DISTINCT FROM s.CLOSE
+         AND p.TICK_VOLUME IS NOT DISTINCT FROM s.TICK_VOLUME AND p.SPREAD IS NOT DISTINCT FROM s.SPREAD)) AS differing,
+       max(CASE WHEN (isfinite(s.SPREAD) OR isinf(s.SPREAD) OR s.SPREAD IS NULL)
+                THEN abs(p.SPREAD - s.SPREAD) END) AS max_abs_spread_diff,
+       coalesce(sum(abs(p.TICK_VOLUME - s.TICK_VOLUME)), 0)::BIGINT AS volume_diff_sum
+FROM psb p JOIN (
+  SELECT * FROM spread_store
+  QUALIFY row_number() OVER (PARTITION BY SYMBOL, "TIME"
+    ORDER BY OPEN ASC NULLS LAST, HIGH ASC NULLS LAST, LOW ASC NULLS LAST, CLOSE ASC NULLS LAST,
+             TICK_VOLUME ASC NULLS LAST, SPREAD ASC NULLS LAST) = 1) s
+  ON s.SYMBOL = p.SYMBOL AND s."TIME" = p."TIME"
+GROUP BY 1, 2
+"""
+
+SYMBOL_FEED_SWITCHES_SQL = """
+SELECT symbol, month, feed, previous_feed,
+       previous_feed IS NOT NULL AND feed <> previous_feed AS switched
+FROM (
+  SELECT symbol, month, feed, lag(feed) OVER (PARTITION BY symbol ORDER BY month) AS previous_feed
+  FROM ({choice}))
+"""
+
 
 def oracle_statements() -> dict[str, str]:
     """DuckDB statements of the reports, by report name."""
@@ -312,4 +388,6 @@ def oracle_statements() -> dict[str, str]:
         "top_tick_symbols": TOP_TICK_SYMBOLS_SQL,
         "monthly_feed_choice": _fmt(MONTHLY_FEED_CHOICE_SQL, q1),
         "terminal_spread_bars": terminal_spread_bars_sql(),
+        "spread_bar_drift": with_public_spread_bars_sql(SPREAD_BAR_DRIFT_SQL),
+        "symbol_feed_switches": SYMBOL_FEED_SWITCHES_SQL.format(choice=_fmt(MONTHLY_FEED_CHOICE_SQL, q1)),
     }
