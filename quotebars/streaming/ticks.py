@@ -113,10 +113,13 @@ def start_late_tick_quarantine(
 ) -> StreamingQuery:
     """Side output of ticks that arrive too late for the streaming minute statistics.
 
-    A tick is late when its quote time is more than the allowed lateness
-    behind the newest quote of all earlier micro-batches - the same rule the
-    watermark applies.  The newest quote time seen so far is kept as one
-    small row per micro-batch next to the quarantine, so a restart resumes it.
+    Spark drops a row from a windowed aggregation when its event time is
+    behind the watermark of the previous micro-batch, i.e. more than the
+    allowed lateness behind the newest quote of the micro-batches before
+    that one.  This job applies the same rule with the same trigger settings,
+    so it quarantines exactly the rows the statistics leave out.  The newest
+    quote time of each micro-batch is kept as one small row next to the
+    quarantine, so a restart resumes it.
     """
     marks = f"{paths.sink}/_progress"
     rows = f"{paths.sink}/rows"
@@ -124,7 +127,9 @@ def start_late_tick_quarantine(
     def handle(batch: DataFrame, batch_id: int) -> None:
         try:
             earlier = (
-                spark.read.schema("batch_id long, newest long").parquet(marks).where(F.col("batch_id") < batch_id)
+                spark.read.schema("batch_id long, newest long")
+                .parquet(marks)
+                .where(F.col("batch_id") < batch_id - 1)
             )
             newest_before = earlier.agg(F.max("newest")).first()[0]
         except AnalysisException:
