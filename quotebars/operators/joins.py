@@ -55,8 +55,12 @@ def assert_unique(df: DataFrame, keys: list[str], label: str = "input") -> None:
 
 
 def new_rows(batch: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
-    """Batch rows whose key is not stored yet (anti join; NULL never matches)."""
-    return batch.join(stored.select(*keys), keys, "left_anti")
+    """Batch rows whose key is not stored yet (anti join; NULL never matches).
+
+    Stored keys are made distinct first, which Spark does map-side, so a key
+    stored in very many copies does not pile up in one task of the join.
+    """
+    return batch.join(stored.select(*keys).distinct(), keys, "left_anti")
 
 
 def with_contract(df: DataFrame, instruments: DataFrame) -> DataFrame:
@@ -65,13 +69,17 @@ def with_contract(df: DataFrame, instruments: DataFrame) -> DataFrame:
 
 
 def active_symbols(instruments: DataFrame, bars: DataFrame) -> DataFrame:
-    """Listed symbols that have at least one bar (semi join)."""
-    return instruments.join(bars.select("symbol"), "symbol", "left_semi")
+    """Listed symbols that have at least one bar (semi join).
+
+    The bars are reduced to their distinct symbols first (map-side), so the
+    join never shuffles bar rows by symbol.
+    """
+    return instruments.join(bars.select("symbol").distinct(), "symbol", "left_semi")
 
 
 def skipped_symbols(instruments: DataFrame, bars: DataFrame) -> DataFrame:
-    """Listed symbols without any bar (anti join)."""
-    return instruments.join(bars.select("symbol"), "symbol", "left_anti")
+    """Listed symbols without any bar (anti join on the bars' distinct symbols)."""
+    return instruments.join(bars.select("symbol").distinct(), "symbol", "left_anti")
 
 
 def choose_tick_feed(

@@ -83,7 +83,7 @@ def run_orphan_tick_minutes(spark: SparkSession, root: str) -> DataFrame:
     per_minute = ticks.groupBy("symbol", _minute_of_ms().alias("minute")).agg(
         F.count(F.lit(1)).alias("tick_count")
     )
-    bar_minutes = t.quote_bars().select("symbol", _minute_of_ms().alias("minute"))
+    bar_minutes = t.quote_bars().select("symbol", _minute_of_ms().alias("minute")).distinct()
     return per_minute.join(bar_minutes, ["symbol", "minute"], "left_anti")
 
 

@@ -53,13 +53,16 @@ def store_batch_conflicts(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """
     values = [c for c in schemas.SPREAD_COLUMNS if c not in schemas.SPREAD_KEY]
     b = batch.select(*schemas.SPREAD_KEY, *[F.col(c).alias(f"b_{c}") for c in values])
+    # Exact stored copies collapse map-side into one row with a count, so a
+    # key stored many times costs one row per version in the join.
+    versions = stored.groupBy(*schemas.SPREAD_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     same = F.lit(True)
     for c in values:
         same = same & F.col(c).eqNullSafe(F.col(f"b_{c}"))
     return (
-        stored.join(b, schemas.SPREAD_KEY)
+        versions.join(b, schemas.SPREAD_KEY)
         .groupBy(*schemas.SPREAD_KEY)
-        .agg(F.count(F.lit(1)).alias("stored_rows"), (~F.bool_or(same)).alias("differs"))
+        .agg(F.sum("copies").cast("bigint").alias("stored_rows"), (~F.bool_or(same)).alias("differs"))
     )
 
 

@@ -178,7 +178,7 @@ class SpreadStore:
         stored = self.read(committed).select(*keys)
         if check["lo"] is not None:
             stored = stored.where(F.col("TIME").between(check["lo"], check["hi"]))
-        stored = stored.join(staged.select("SYMBOL").distinct(), "SYMBOL", "left_semi")
+        stored = stored.join(staged.select("SYMBOL").distinct(), "SYMBOL", "left_semi").distinct()
         new = staged.join(stored, keys, "left_anti")
         new.repartition("SYMBOL", F.substring("TIME", 1, 10)).write.partitionBy("SYMBOL").parquet(
             f"{self.loads_path}/load={folder}"
