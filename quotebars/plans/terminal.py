@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotebars.config import FIRST_QUARTER_2024, TimeRange, utc_session
-from quotebars.functions import floor_minute, local_time_text, resolve_spread
+from quotebars.functions import floor_minute, from_epoch_s, local_time_text, resolve_spread
 from quotebars.operators.aggregates import minute_spread
 from quotebars.operators.joins import with_contract
-from quotebars.sources.feeds import FeedTables, read_terminal_bars, read_terminal_ticks
+from quotebars.sources.feeds import FeedTables, read_terminal_bars
 
 
 def terminal_spread_bars(
@@ -46,7 +46,12 @@ def terminal_spread_bars(
 def terminal_spread_bars_from_tables(tables: FeedTables, rng: TimeRange, tz: str = "UTC") -> DataFrame:
     """The terminal job over the tables of one deployment."""
     bars = read_terminal_bars(tables.spark, tables.path("terminal_bars"), rng)
-    ticks = read_terminal_ticks(tables.spark, tables.path("terminal_ticks"), rng)
+    # Ticks are bucketed by their epoch-seconds time, the terminal's own clock.
+    ticks = (
+        tables.terminal_ticks()
+        .where(F.col("time").between(rng.start_s, rng.end_s + 59))
+        .select("symbol", from_epoch_s("time").alias("ts"), "bid", "ask")
+    )
     return terminal_spread_bars(bars, ticks, tables.instruments(), tz)
 
 
@@ -59,7 +64,7 @@ def run_terminal_spread_bars(
 
 
 TERMINAL_SPREAD_BARS_SQL = """
-WITH s AS (SELECT symbol, date_trunc('minute', epoch_ms(time_msc)) AS minute, avg(ask) - avg(bid) AS spread
+WITH s AS (SELECT symbol, date_trunc('minute', epoch_ms(time * 1000)) AS minute, avg(ask) - avg(bid) AS spread
            FROM terminal_ticks WHERE time BETWEEN {start_s} AND {end_s} + 59 GROUP BY 1, 2)
 SELECT b.symbol AS SYMBOL, strftime(epoch_ms(b.time * 1000), '%Y.%m.%d %H:%M:%S') AS "TIME",
        b.open AS OPEN, b.high AS HIGH, b.low AS LOW, b.close AS CLOSE, b.tick_volume AS TICK_VOLUME,
