@@ -23,7 +23,9 @@ from quotebars import schemas
 from quotebars.config import TimeRange
 from quotebars.functions import floor_minute, from_epoch_ms
 from quotebars.operators.dedupe import keep_last
-from quotebars.plans.public import PublicFeeds, feed_choice, public_spread_detail
+from quotebars.operators.joins import choose_tick_feed
+from quotebars.plans.public import PublicFeeds, backup_symbols, public_spread_detail
+from quotebars.sinks.datasets import write_if_absent
 from quotebars.operators.filters import to_spread_bars
 from quotebars.sinks.store import SpreadStore
 from quotebars.streaming.ticks import StreamPaths
@@ -140,72 +142,92 @@ def start_spread_bars(
     """The public spread job kept up to date as bars and ticks land.
 
     Each micro-batch of either stream names the ``(symbol, minute)`` keys it
-    touched; the job recomputes those minutes from everything landed so far
-    (bars in ``bars_source``, ticks in ``ticks_source`` and the backup feed
-    in ``feeds_root``) and appends them, tagged with the batch id, to the
-    merge-on-read result in ``sink``.  A symbol whose feed choice changes has
-    all its minutes recomputed.
+    touched; the job recomputes those minutes from what has landed (bars in
+    ``bars_source``, ticks in ``ticks_source``, the backup feed in
+    ``feeds_root``) and appends them, tagged with the batch id, to the
+    merge-on-read result in ``sink/rows``.
+
+    Work per micro-batch stays proportional to what it touched: the scans of
+    landed bars and ticks are bounded to the touched time span (pushed into
+    the Parquet scans), the symbols with primary ticks are kept as a small
+    side table that each batch extends, the backup symbols are found once,
+    and the feed choice of every symbol is kept per batch so that a symbol
+    whose choice changes is recomputed whole.
     """
+    lo_ms, hi_ms = rng.months_ms()
+    minute = floor_minute(from_epoch_ms("datetime"))
     bars = bar_stream(spark, bars_source, max_files_per_trigger).select(
-        "symbol", floor_minute(from_epoch_ms("datetime")).alias("minute")
+        "symbol", minute.alias("minute"), F.lit(False).alias("in_months")
     )
     ticks = (
         spark.readStream.schema(schemas.QUOTE_TICKS_RAW)
         .parquet(ticks_source)
         .where(F.col("datetime").isNotNull())
-        .select("symbol", floor_minute(from_epoch_ms("datetime")).alias("minute"))
+        .select("symbol", minute.alias("minute"), F.col("datetime").between(lo_ms, hi_ms - 1).alias("in_months"))
     )
-    touched_stream = bars.unionByName(ticks)
-
-    def refresh(touched: DataFrame, batch_id: int) -> None:
-        landed = PublicFeeds(
-            instruments,
-            spark.read.schema(schemas.QUOTE_BARS_RAW).parquet(bars_source),
-            spark.read.schema(schemas.QUOTE_TICKS_RAW).parquet(ticks_source),
-            spark.read.parquet(f"{feeds_root.rstrip('/')}/backup_ticks.parquet"),
-        )
-        # Feed choice is per symbol over everything landed (a small table);
-        # a symbol whose choice changed since the last refresh is redone whole.
-        flags = feed_choice(landed, rng)
-        changed = flags.select("symbol", "feed").join(_previous_feeds(spark, sink), ["symbol", "feed"], "left_anti")
-        bar_minute = floor_minute(from_epoch_ms("datetime"))
-        redo = landed.quote_bars.join(changed.select("symbol"), "symbol", "left_semi").select(
-            "symbol", bar_minute.alias("minute")
-        )
-        keys = touched.unionByName(redo).distinct()
+    backup_path = f"{sink}/backup_symbols"
+    write_if_absent(
+        backup_symbols(PublicFeeds(instruments, None, None, _backup(spark, feeds_root)), rng), backup_path
+    )
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        # Symbols with primary ticks in the run's months: extended by this batch.
+        batch.where("in_months").select("symbol").distinct().withColumn("batch_id", F.lit(batch_id)).write.mode(
+            "append"
+        ).parquet(f"{sink}/primary_symbols")
+        primary = spark.read.parquet(f"{sink}/primary_symbols").select("symbol").distinct()
+        flags = choose_tick_feed(instruments, primary, spark.read.parquet(backup_path))
+        changed = flags.select("symbol", "feed").join(_previous_feeds(spark, sink, batch_id), ["symbol", "feed"], "left_anti")
+
+        bars_all = spark.read.schema(schemas.QUOTE_BARS_RAW).parquet(bars_source)
+        redo = bars_all.join(changed.select("symbol"), "symbol", "left_semi").select("symbol", minute.alias("minute"))
+        keys = batch.select("symbol", "minute").unionByName(redo).distinct()
+        span = keys.agg(F.min("minute").alias("lo"), F.max("minute").alias("hi")).first()
+        if span["lo"] is not None:
+            lo = int(span["lo"].timestamp() * 1000)
+            hi = int(span["hi"].timestamp() * 1000) + 60_000
+
+            def only(df: DataFrame) -> DataFrame:
+                bounded = df.where((F.col("datetime") >= lo) & (F.col("datetime") < hi))
+                return bounded.withColumn("minute", minute).join(keys, ["symbol", "minute"], "left_semi").drop("minute")
+
+            part = PublicFeeds(
+                instruments,
+                only(bars_all),
+                only(spark.read.schema(schemas.QUOTE_TICKS_RAW).parquet(ticks_source)),
+                _backup(spark, feeds_root).join(keys.select("symbol").distinct(), "symbol", "left_semi"),
+            )
+            rows = to_spread_bars(public_spread_detail(part, rng, flags))
+            rows.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy("batch_id").parquet(
+                f"{sink}/rows"
+            )
+        flags.select("symbol", "feed").withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy(
+            "batch_id"
+        ).parquet(f"{sink}/feeds")
 
-        def only(df: DataFrame) -> DataFrame:
-            with_minute = df.withColumn("minute", bar_minute)
-            return with_minute.join(keys, ["symbol", "minute"], "left_semi").drop("minute")
+    return bars.unionByName(ticks).writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint).start()
 
-        part = PublicFeeds(
-            instruments,
-            only(landed.quote_bars),
-            only(landed.quote_ticks.where(F.col("datetime").isNotNull())),
-            landed.backup_ticks.join(keys.select("symbol").distinct(), "symbol", "left_semi"),
-        )
-        detail = public_spread_detail(part, rng, flags)
-        out = to_spread_bars(detail).join(
-            detail.select(F.col("symbol").alias("SYMBOL"), "feed").distinct(), "SYMBOL"
-        )
-        out.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy("batch_id").parquet(sink)
 
-    return touched_stream.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint).start()
+def _backup(spark: SparkSession, feeds_root: str) -> DataFrame:
+    return spark.read.parquet(f"{feeds_root.rstrip('/')}/backup_ticks.parquet")
 
 
-def _previous_feeds(spark: SparkSession, sink: str) -> DataFrame:
+def _previous_feeds(spark: SparkSession, sink: str, batch_id: int) -> DataFrame:
+    """Feed choice per symbol as of the last earlier micro-batch."""
     try:
-        rows = spark.read.parquet(sink)
+        rows = spark.read.schema("symbol string, feed string, batch_id long").parquet(f"{sink}/feeds")
     except AnalysisException:
         return spark.createDataFrame([], "symbol string, feed string")
-    latest = keep_last(rows.select("SYMBOL", "feed", "batch_id"), ["SYMBOL"], "batch_id")
-    return latest.select(F.col("SYMBOL").alias("symbol"), "feed")
+    earlier = rows.where(F.col("batch_id") < batch_id)
+    return keep_last(earlier, ["symbol"], "batch_id").select("symbol", "feed")
 
 
 def read_spread_bars(spark: SparkSession, sink: str) -> DataFrame:
     """The continuously maintained spread bars: the latest version of each key."""
     try:
-        rows = spark.read.parquet(sink)
+        rows = spark.read.schema(StructType([*schemas.SPREAD_BARS.fields, StructField("batch_id", LongType())])).parquet(
+            f"{sink}/rows"
+        )
     except AnalysisException:
         return spark.createDataFrame([], schemas.SPREAD_BARS)
     return keep_last(rows, schemas.SPREAD_KEY, "batch_id").select(*schemas.SPREAD_COLUMNS)

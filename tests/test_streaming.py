@@ -111,3 +111,36 @@ def test_late_quarantine_uses_earlier_batches_only(spark, paths):
     got = [r.seq for r in tick_jobs.read_late_tick_quarantine(spark, paths.sink).collect()]
     assert got == [2]
     assert tick_jobs.read_late_tick_quarantine(spark, paths.sink).where(F.col("seq") == 3).count() == 0
+
+
+def test_spread_bars_follow_a_feed_switch(spark, paths):
+    from quotebars.config import TimeRange
+    from quotebars.plans.public import PublicFeeds, public_spread_bars
+
+    work = paths.sink.rsplit("/", 1)[0]
+    feeds_root, bars_src, ticks_src = f"{work}/feeds", f"{work}/bars", f"{work}/ticks"
+    rng = TimeRange.of("2024-01-01 00:00:00", "2024-01-01 01:00:00")
+    instruments = spark.createDataFrame([("A", 10.0)], schemas.INSTRUMENTS)
+    spark.createDataFrame([("A", "2024-01-01 00:00:10", 1.0, 1.5)], schemas.BACKUP_TICKS_RAW).write.parquet(
+        f"{feeds_root}/backup_ticks.parquet"
+    )
+    land(spark, [(1, "A", T0, 1.0, 2.0, 1.0, 1.5, None), (2, "A", T0 + 60_000, 1.0, 3.0, 1.0, 2.0, None)],
+         schemas.QUOTE_BARS_RAW, bars_src)
+    land(spark, [(9, "Z", T0, 1.0, 1.1, None)], schemas.QUOTE_TICKS_RAW, ticks_src)
+    q = bar_jobs.start_spread_bars(spark, feeds_root, bars_src, ticks_src, paths.sink, paths.checkpoint, rng, instruments)
+    drain(q)
+    first = {r.TIME[-5:]: r.SPREAD for r in bar_jobs.read_spread_bars(spark, paths.sink).collect()}
+    assert first == {"00:00": pytest.approx(5.0), "01:00": pytest.approx(20.0)}
+    # A primary tick arrives: the symbol switches feed and every minute is redone.
+    land(spark, [(10, "A", T0 + 61_000, 1.0, 1.2, 3.0)], schemas.QUOTE_TICKS_RAW, ticks_src)
+    drain(bar_jobs.start_spread_bars(spark, feeds_root, bars_src, ticks_src, paths.sink, paths.checkpoint, rng, instruments))
+    got = {r.TIME: (r.SPREAD, r.TICK_VOLUME) for r in bar_jobs.read_spread_bars(spark, paths.sink).collect()}
+    batch = PublicFeeds(
+        instruments,
+        spark.read.parquet(bars_src),
+        spark.read.parquet(ticks_src),
+        spark.read.parquet(f"{feeds_root}/backup_ticks.parquet"),
+    )
+    expected = {r.TIME: (r.SPREAD, r.TICK_VOLUME) for r in public_spread_bars(batch, rng).collect()}
+    assert got == expected
+    assert got["2024.01.01 00:00:00"][0] == pytest.approx(10.0)
