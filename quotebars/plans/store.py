@@ -93,13 +93,20 @@ def run_union_spread_batches(spark: SparkSession, root: str, rng: TimeRange = FI
 # ---- loads --------------------------------------------------------------------------
 
 
-def incremental_spread_load(store: SpreadStore, batch: DataFrame, export_path: str) -> DataFrame:
+def incremental_spread_load(
+    store: SpreadStore, batch: DataFrame, export_path: str, compact_path: str | None = None
+) -> DataFrame:
     """Insert-only load of ``batch``, then a refresh of the sorted export.
 
-    Returns the new-row counts per symbol of the batch (0 included).
+    With ``compact_path``, the whole stored table is also rewritten there
+    with one row per key (never over the store itself).  Returns the new-row
+    counts per symbol of the batch (0 included).
     """
     counts = store.insert_new(batch)
-    export_sorted(store.read(), export_path)
+    stored = store.read()
+    export_sorted(stored, export_path)
+    if compact_path is not None:
+        compact(stored, compact_path)
     return counts
 
 

@@ -276,3 +276,20 @@ def test_plans_push_filters_and_run_no_python(spark, data_dir, capsys):
     plan = capsys.readouterr().out
     assert "GreaterThanOrEqual(datetime," in plan
     assert "Python" not in plan
+
+
+def test_incremental_load_exports_and_compacts_on_request(spark, scratch):
+    from quotebars.plans.store import incremental_spread_load
+
+    base = f"{scratch}/base"
+    _spread_rows(spark, [("A", "2024.01.01 00:00:00", 1.0, 1.0, 1.0, 1.0, 1, 0.1),
+                         ("A", "2024.01.01 00:00:00", 0.5, 1.0, 1.0, 1.0, 1, 0.1)]).write.parquet(base)
+    store = SpreadStore(spark, f"{scratch}/store", base=base)
+    batch = _spread_rows(spark, [("A", "2024.01.01 00:00:00", 9.0, 9.0, 9.0, 9.0, 9, 9.9),
+                                 ("B", "2024.01.01 00:00:00", 2.0, 2.0, 2.0, 2.0, 2, 0.2)])
+    counts = {r.SYMBOL: r.new_rows for r in incremental_spread_load(
+        store, batch, f"{scratch}/export", f"{scratch}/compact").collect()}
+    assert counts == {"A": 0, "B": 1}
+    assert spark.read.parquet(f"{scratch}/export").count() == 3
+    compacted = {(r.SYMBOL, r.OPEN) for r in spark.read.parquet(f"{scratch}/compact").collect()}
+    assert compacted == {("A", 0.5), ("B", 2.0)}
