@@ -10,11 +10,13 @@ keep their own stores or exports write them under ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotebars.config import TimeRange
 from quotebars.plans import feeds, public, quality, reports, store, terminal
 
 MODULES = [public, terminal, store, feeds, quality, reports]
@@ -36,6 +38,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("root", nargs="?", help="folder holding the tables as <name>.parquet")
     parser.add_argument("output", nargs="?", help="where to write the result (Parquet)")
     parser.add_argument("--mode", default="errorifexists", choices=["errorifexists", "overwrite", "append", "ignore"])
+    parser.add_argument("--start", help="range start (UTC), e.g. 2024-01-01 00:00:00, for jobs over a range")
+    parser.add_argument("--end", help="range end (UTC, inclusive), for jobs over a range")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
 
@@ -50,9 +54,16 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in registry:
         parser.error(f"unknown job {args.job!r}; see --list")
 
+    run = registry[args.job]
+    kwargs = {}
+    if args.start or args.end:
+        if "rng" not in inspect.signature(run).parameters or not (args.start and args.end):
+            parser.error("--start and --end go together, for jobs over a range")
+        kwargs["rng"] = TimeRange.of(args.start, args.end)
+
     spark = SparkSession.builder.appName(f"quotebars-{args.job}").getOrCreate()
     try:
-        registry[args.job](spark, args.root).write.mode(args.mode).parquet(args.output)
+        run(spark, args.root, **kwargs).write.mode(args.mode).parquet(args.output)
     finally:
         spark.stop()
     return 0
