@@ -23,7 +23,7 @@ from quotebars.operators.joins import new_rows
 from quotebars.plans.public import PublicFeeds, public_spread_bars
 from quotebars.plans.terminal import terminal_spread_bars_from_tables
 from quotebars.sinks.datasets import append_rows, overwrite_partitions, overwrite_symbols, snapshot_table, write_if_absent
-from quotebars.sinks.store import SpreadStore, compact, export_sorted
+from quotebars.sinks.store import SpreadStore, compact, export_sorted, refresh_export
 from quotebars.sources.feeds import FeedTables
 
 # The three monthly runs of a first-quarter backfill, inclusive ends.
@@ -103,10 +103,9 @@ def incremental_spread_load(
     counts per symbol of the batch (0 included).
     """
     counts = store.insert_new(batch)
-    stored = store.read()
-    export_sorted(stored, export_path)
+    refresh_export(store, export_path)
     if compact_path is not None:
-        compact(stored, compact_path)
+        compact(store.read(), compact_path)
     return counts
 
 

@@ -9,7 +9,7 @@ from quotebars.sinks.datasets import (
     snapshot_table,
     write_if_absent,
 )
-from quotebars.sinks.store import DuplicateBatchKeys, SpreadStore, StagedLoad, compact, export_sorted
+from quotebars.sinks.store import DuplicateBatchKeys, SpreadStore, StagedLoad, compact, export_sorted, refresh_export
 
 __all__ = [
     "DuplicateBatchKeys",
@@ -22,6 +22,7 @@ __all__ = [
     "export_sorted",
     "overwrite_partitions",
     "overwrite_symbols",
+    "refresh_export",
     "snapshot_table",
     "write_if_absent",
 ]

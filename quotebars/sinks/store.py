@@ -110,18 +110,29 @@ class SpreadStore:
             return None
         return self.spark.read.schema(schemas.SPREAD_BARS).parquet(self.base).select(*schemas.SPREAD_COLUMNS)
 
-    def _load_rows(self, load_ids: list[str]) -> DataFrame:
-        if not load_ids:
+    def _load_rows(self, folders: list[str]) -> DataFrame:
+        """Rows of the given load attempts, read by their folders only.
+
+        Listing just the committed folders keeps reads independent of stopped
+        attempts and of how many loads the store holds.
+        """
+        if not folders:
             return self.spark.createDataFrame([], LOAD_ROWS_SCHEMA)
+        paths = [f"{self.loads_path}/load={f}" for f in folders]
         try:
-            rows = (
+            return (
                 self.spark.read.schema(LOAD_ROWS_SCHEMA)
                 .option("basePath", self.loads_path)
-                .parquet(self.loads_path)
+                .parquet(*paths)
             )
         except AnalysisException:
             return self.spark.createDataFrame([], LOAD_ROWS_SCHEMA)
-        return rows.where(F.col("load").isin(load_ids))
+
+    def load_symbols(self, load_ids: list[str], committed: dict[str, str] | None = None) -> DataFrame:
+        """Distinct symbols that the given committed loads added rows for."""
+        committed = self.committed() if committed is None else committed
+        folders = [committed[i] for i in load_ids if i in committed and i != "created"]
+        return self._load_rows(folders).select("SYMBOL").distinct()
 
     def read(self, committed: dict[str, str] | None = None) -> DataFrame:
         """Every stored row: the base plus committed loads, eight columns in order."""
@@ -180,9 +191,11 @@ class SpreadStore:
             stored = stored.where(F.col("TIME").between(check["lo"], check["hi"]))
         stored = stored.join(staged.select("SYMBOL").distinct(), "SYMBOL", "left_semi").distinct()
         new = staged.join(stored, keys, "left_anti")
-        new.repartition("SYMBOL", F.substring("TIME", 1, 10)).write.partitionBy("SYMBOL").parquet(
-            f"{self.loads_path}/load={folder}"
-        )
+        # Sorted by time inside each file, so later loads' time bounds skip
+        # row groups when they compare their batch with the store.
+        new.repartition("SYMBOL", F.substring("TIME", 1, 10)).sortWithinPartitions("SYMBOL", "TIME").write.partitionBy(
+            "SYMBOL"
+        ).parquet(f"{self.loads_path}/load={folder}")
         return StagedLoad(load_id, attempt, staged, self._counts(folder))
 
     def _counts(self, folder: str) -> DataFrame:
@@ -241,12 +254,49 @@ def compact(source: DataFrame, target: str, keys: list[str] | None = None) -> Da
     return source.sparkSession.read.schema(schemas.SPREAD_BARS).parquet(target).select(*source.columns)
 
 
-def export_sorted(df: DataFrame, path: str, partitions: int | None = None) -> DataFrame:
+def export_sorted(
+    df: DataFrame, path: str, partitions: int | None = None, symbols: DataFrame | None = None
+) -> DataFrame:
     """Export every row per symbol in ascending ``TIME``, replacing the last export.
 
     Rows are range-partitioned on ``(SYMBOL, TIME)`` and sorted inside each
     partition, so a hot symbol is spread over several ordered files and
-    reading a symbol's files in name order yields ascending ``TIME``.
+    reading a symbol's files in name order yields ascending ``TIME``.  With
+    ``symbols`` (a one-column table), only those symbols' folders are
+    rewritten and the others are left as they are.
     """
-    sort_by_time(df, partitions).write.mode("overwrite").partitionBy("SYMBOL").parquet(path)
+    rows = df if symbols is None else df.join(symbols.select("SYMBOL").distinct(), "SYMBOL", "left_semi")
+    writer = sort_by_time(rows, partitions).write.mode("overwrite").partitionBy("SYMBOL")
+    if symbols is not None:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path)
     return df.sparkSession.read.schema(schemas.SPREAD_BARS).parquet(path).select(*schemas.SPREAD_COLUMNS)
+
+
+EXPORTED_SCHEMA = StructType([StructField("load_id", StringType())])
+
+
+def refresh_export(store: SpreadStore, path: str) -> DataFrame:
+    """Bring the store's sorted per-symbol export up to date; returns the export.
+
+    The export records which loads it reflects (small markers under
+    ``<path>/_exported``).  A first refresh writes every symbol; later ones
+    rewrite only the symbols of loads committed since, so each refresh costs
+    the history of the symbols that changed rather than the whole store.
+    """
+    spark = store.spark
+    committed = store.committed()
+    try:
+        done = {r["load_id"] for r in spark.read.schema(EXPORTED_SCHEMA).json(f"{path}/_exported/*").collect()}
+    except AnalysisException:
+        done = set()
+    pending = [i for i in committed if i not in done]
+    stored = store.read(committed)
+    if not done:
+        export_sorted(stored, path)
+    elif pending:
+        export_sorted(stored, path, symbols=store.load_symbols(pending, committed))
+    if pending or not done:
+        marker = spark.createDataFrame([(i,) for i in committed], EXPORTED_SCHEMA)
+        marker.coalesce(1).write.json(f"{path}/_exported/{uuid.uuid4().hex[:12]}")
+    return spark.read.schema(schemas.SPREAD_BARS).parquet(path).select(*schemas.SPREAD_COLUMNS)

@@ -293,3 +293,28 @@ def test_incremental_load_exports_and_compacts_on_request(spark, scratch):
     assert spark.read.parquet(f"{scratch}/export").count() == 3
     compacted = {(r.SYMBOL, r.OPEN) for r in spark.read.parquet(f"{scratch}/compact").collect()}
     assert compacted == {("A", 0.5), ("B", 2.0)}
+
+
+def test_export_refresh_rewrites_only_changed_symbols(spark, scratch):
+    from quotebars.sinks.store import refresh_export
+
+    store = SpreadStore(spark, f"{scratch}/store")
+    store.insert_new(_spread_rows(spark, [("A", "2024.01.01 00:00:00", 1.0, 1.0, 1.0, 1.0, 1, 0.1),
+                                          ("B", "2024.01.01 00:00:00", 1.0, 1.0, 1.0, 1.0, 1, 0.1)]))
+    path = f"{scratch}/export"
+    refresh_export(store, path)
+    local = path.replace("file:", "")
+    b_files = sorted(glob.glob(f"{local}/SYMBOL=B/*.parquet"))
+    store.insert_new(_spread_rows(spark, [("A", "2024.01.01 00:01:00", 2.0, 2.0, 2.0, 2.0, 2, 0.2),
+                                          ("B", "2024.01.01 00:00:00", 9.0, 9.0, 9.0, 9.0, 9, 9.9)]))
+    exported = refresh_export(store, path)
+    assert sorted(glob.glob(f"{local}/SYMBOL=B/*.parquet")) == b_files
+    assert sorted(map(repr, exported.collect())) == sorted(map(repr, store.read().collect()))
+    times = []
+    for f in sorted(glob.glob(f"{local}/SYMBOL=A/*.parquet")):
+        times += pq.read_table(f).column("TIME").to_pylist()
+    assert times == ["2024.01.01 00:00:00", "2024.01.01 00:01:00"]
+    # Nothing new: the refresh leaves the export as it is.
+    a_files = sorted(glob.glob(f"{local}/SYMBOL=A/*.parquet"))
+    refresh_export(store, path)
+    assert sorted(glob.glob(f"{local}/SYMBOL=A/*.parquet")) == a_files
