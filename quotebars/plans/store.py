@@ -135,6 +135,14 @@ def run_monthly_backfill_loads(spark: SparkSession, root: str) -> DataFrame:
     return monthly_backfill(store, t, MONTHLY_RUNS_2024Q1)
 
 
+def run_store_load_history(spark: SparkSession, root: str) -> DataFrame:
+    """The loads of a month-by-month backfill, one row per committed load with its rows added."""
+    t = _tables(spark, root)
+    store = SpreadStore(spark, f"{work_dir(spark, 'load-history')}/store")
+    monthly_backfill(store, t, MONTHLY_RUNS_2024Q1)
+    return store.history()
+
+
 # ---- rewrites of the stored table ------------------------------------------------------
 
 

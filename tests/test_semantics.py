@@ -318,3 +318,14 @@ def test_export_refresh_rewrites_only_changed_symbols(spark, scratch):
     a_files = sorted(glob.glob(f"{local}/SYMBOL=A/*.parquet"))
     refresh_export(store, path)
     assert sorted(glob.glob(f"{local}/SYMBOL=A/*.parquet")) == a_files
+
+
+def test_store_history_lists_loads_and_rows(spark, scratch):
+    store = SpreadStore(spark, f"{scratch}/store")
+    store.insert_new(_spread_rows(spark, [("A", "t1", 1.0, 1.0, 1.0, 1.0, 1, 0.1), ("B", "t1", 1.0, 1.0, 1.0, 1.0, 1, 0.1)]),
+                     load_id="first")
+    store.insert_new(_spread_rows(spark, [("A", "t1", 2.0, 1.0, 1.0, 1.0, 1, 0.1), ("A", "t2", 1.0, 1.0, 1.0, 1.0, 1, 0.1)]),
+                     load_id="second")
+    store.insert_new(_spread_rows(spark, [("A", "t1", 3.0, 1.0, 1.0, 1.0, 1, 0.1)]), load_id="third")
+    got = {r.load_id: r.rows for r in store.history().collect()}
+    assert got == {"created": 0, "first": 2, "second": 1, "third": 0}
