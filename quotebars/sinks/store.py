@@ -266,6 +266,15 @@ class SpreadStore:
         return self.commit(self.stage(batch, keys, load_id))
 
 
+def _refuse_own_path(target: str, sources: list[str]) -> None:
+    """Refuse to write inside, or over, a folder the data is read from."""
+    t = target.rstrip("/")
+    for src in sources:
+        s = src.rstrip("/")
+        if t == s or t.startswith(s + "/") or s.startswith(t + "/"):
+            raise ValueError(f"refusing to write {target!r}: it overlaps the source {src!r}")
+
+
 def compact(source: DataFrame, target: str, keys: list[str] | None = None) -> DataFrame:
     """Rewrite ``source`` with one row per key into a new location and read it back.
 
@@ -309,6 +318,7 @@ def refresh_export(store: SpreadStore, path: str) -> DataFrame:
     rewrite only the symbols of loads committed since, so each refresh costs
     the history of the symbols that changed rather than the whole store.
     """
+    _refuse_own_path(path, [store.path] + ([store.base] if store.base else []))
     spark = store.spark
     committed = store.committed()
     try:

@@ -329,3 +329,26 @@ def test_store_history_lists_loads_and_rows(spark, scratch):
     store.insert_new(_spread_rows(spark, [("A", "t1", 3.0, 1.0, 1.0, 1.0, 1, 0.1)]), load_id="third")
     got = {r.load_id: r.rows for r in store.history().collect()}
     assert got == {"created": 0, "first": 2, "second": 1, "third": 0}
+
+
+def test_one_to_one_join_fails_on_repeated_raw_bars(spark, data_dir):
+    from pyspark.errors import PySparkException
+
+    from quotebars.functions import floor_minute, from_epoch_ms
+    from quotebars.operators.joins import join_one_to_one
+    from quotebars.plans.feeds import all_tick_minute_stats
+    from quotebars.sources.feeds import FeedTables
+
+    t = FeedTables(spark, f"{data_dir}/odd")
+    raw = t.quote_bars().select("symbol", floor_minute(from_epoch_ms("datetime")).alias("minute"), "seq")
+    stats = all_tick_minute_stats(t)
+    with pytest.raises(PySparkException):
+        join_one_to_one(raw, stats, ["symbol", "minute"]).collect()
+
+
+def test_export_refuses_the_store_folder(spark, scratch):
+    from quotebars.sinks.store import refresh_export
+
+    store = SpreadStore(spark, f"{scratch}/store")
+    with pytest.raises(ValueError):
+        refresh_export(store, f"{scratch}/store/export")
