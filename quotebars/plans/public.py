@@ -287,5 +287,6 @@ FROM instruments i
 
 
 def tick_feed_choice_sql(rng: TimeRange = FIRST_QUARTER_2024) -> str:
+    """DuckDB SQL of :func:`run_tick_feed_choice`."""
     m0, m1 = rng.months_ms()
     return TICK_FEED_CHOICE_SQL.format(backup_ts=DUCKDB_BACKUP_TS, m0=m0, m1=m1)

@@ -76,4 +76,5 @@ WHERE b.time BETWEEN {start_s} AND {end_s}
 
 
 def terminal_spread_bars_sql(rng: TimeRange = FIRST_QUARTER_2024) -> str:
+    """DuckDB SQL of :func:`run_terminal_spread_bars` (zone UTC)."""
     return TERMINAL_SPREAD_BARS_SQL.format(start_s=rng.start_s, end_s=rng.end_s)
