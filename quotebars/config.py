@@ -102,6 +102,21 @@ def utc_session(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def require_utc_session(spark: SparkSession) -> None:
+    """Fail early when the session zone is not UTC.
+
+    Spark binds the session zone into time expressions when a plan is built,
+    so spread-bar text and minute keys built in another zone would be
+    shifted.  The ``run_*`` runners set UTC themselves (:func:`utc_session`).
+    """
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    if zone not in ("UTC", "Etc/UTC", "GMT", "Z", "+00:00"):
+        raise ValueError(
+            f"spark.sql.session.timeZone is {zone!r}; spread bars are built in UTC - "
+            "set it to UTC (quotebars.config.utc_session) before building the plan"
+        )
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``."""
     sc = spark.sparkContext

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotebars import schemas
-from quotebars.config import TimeRange
+from quotebars.config import TimeRange, require_utc_session
 from quotebars.functions import format_time, month_key
 
 
@@ -40,8 +40,9 @@ def to_spread_bars(df: DataFrame) -> DataFrame:
     """Emit the product's eight columns in order, with ``TIME`` as text.
 
     Expects ``symbol, ts, open, high, low, close`` plus ``TICK_VOLUME`` and
-    ``SPREAD`` already resolved.
+    ``SPREAD`` already resolved.  The session zone must be UTC.
     """
+    require_utc_session(df.sparkSession)
     return df.select(
         F.col("symbol").alias("SYMBOL"),
         format_time("ts").alias("TIME"),

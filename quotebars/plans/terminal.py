@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotebars.config import FIRST_QUARTER_2024, TimeRange, utc_session
+from quotebars.config import FIRST_QUARTER_2024, TimeRange, require_utc_session, utc_session
 from quotebars.functions import floor_minute, from_epoch_s, local_time_text, resolve_spread
 from quotebars.operators.aggregates import minute_spread
 from quotebars.operators.joins import with_contract
@@ -28,6 +28,7 @@ def terminal_spread_bars(
     ``bars`` is ``symbol, ts, open, high, low, close, tick_volume``; ``ticks``
     is ``symbol, ts, bid, ask``.  Symbols without bars give no rows.
     """
+    require_utc_session(bars.sparkSession)
     spreads = minute_spread(ticks)
     listed = with_contract(bars, instruments).withColumn("minute", floor_minute("ts"))
     joined = listed.join(spreads, ["symbol", "minute"], "left")

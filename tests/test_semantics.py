@@ -352,3 +352,13 @@ def test_export_refuses_the_store_folder(spark, scratch):
     store = SpreadStore(spark, f"{scratch}/store")
     with pytest.raises(ValueError):
         refresh_export(store, f"{scratch}/store/export")
+
+
+def test_spread_bars_refuse_a_non_utc_session(spark):
+    rng = TimeRange.of("2024-01-01 00:00:00", "2024-01-01 00:03:00")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        with pytest.raises(ValueError):
+            public_spread_bars(hand_feeds(spark), rng)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
