@@ -4,6 +4,8 @@ from quotebars.sources.feeds import (
     FeedTables,
     from_rows,
     normalize_bars,
+    normalize_terminal_bars,
+    normalize_terminal_ticks,
     normalize_backup_ticks,
     normalize_ticks,
     read_backup_ticks,
@@ -25,6 +27,8 @@ __all__ = [
     "listed_instruments",
     "normalize_backup_ticks",
     "normalize_bars",
+    "normalize_terminal_bars",
+    "normalize_terminal_ticks",
     "normalize_ticks",
     "read_backup_ticks",
     "read_dataset",

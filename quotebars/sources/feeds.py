@@ -287,9 +287,32 @@ def read_backup_ticks(
 # ---- terminal feeds -------------------------------------------------------
 
 
-def read_terminal_bars(spark: SparkSession, path: str, rng: TimeRange) -> DataFrame:
+def normalize_terminal_bars(raw: DataFrame) -> DataFrame:
+    """Terminal bars to ``(symbol, time, open, high, low, close, tick_volume)``, names in any case."""
+    return raw.select(
+        _required(raw, "symbol").cast("string").alias("symbol"),
+        _required(raw, "time").cast("bigint").alias("time"),
+        *[_required(raw, c).cast("double").alias(c) for c in ("open", "high", "low", "close")],
+        _required(raw, "tick_volume").cast("bigint").alias("tick_volume"),
+    )
+
+
+def normalize_terminal_ticks(raw: DataFrame) -> DataFrame:
+    """Terminal ticks to ``(symbol, time, time_msc, bid, ask)``, names in any case."""
+    return raw.select(
+        _required(raw, "symbol").cast("string").alias("symbol"),
+        _required(raw, "time").cast("bigint").alias("time"),
+        _required(raw, "time_msc").cast("bigint").alias("time_msc"),
+        _required(raw, "bid").cast("double").alias("bid"),
+        _required(raw, "ask").cast("double").alias("ask"),
+    )
+
+
+def read_terminal_bars(
+    spark: SparkSession, path: str, rng: TimeRange, fmt: str = "parquet", options: dict[str, str] | None = None
+) -> DataFrame:
     """Terminal bars with ``start <= time <= end`` (epoch seconds), repeats kept."""
-    raw = spark.read.schema(schemas.TERMINAL_BARS_RAW).parquet(path)
+    raw = normalize_terminal_bars(_scan(spark, path, schemas.TERMINAL_BARS_RAW, fmt, options))
     return raw.where(F.col("time").between(rng.start_s, rng.end_s)).select(
         "symbol",
         from_epoch_s("time").alias("ts"),
@@ -301,13 +324,15 @@ def read_terminal_bars(spark: SparkSession, path: str, rng: TimeRange) -> DataFr
     )
 
 
-def read_terminal_ticks(spark: SparkSession, path: str, rng: TimeRange) -> DataFrame:
+def read_terminal_ticks(
+    spark: SparkSession, path: str, rng: TimeRange, fmt: str = "parquet", options: dict[str, str] | None = None
+) -> DataFrame:
     """Terminal ticks from ``start`` to the end of the last bar's minute.
 
     The range is ``[start, end + 59 s]`` on the epoch-seconds column, so the
     bar at ``end`` gets its whole minute of quotes; ``ts`` keeps milliseconds.
     """
-    raw = spark.read.schema(schemas.TERMINAL_TICKS_RAW).parquet(path)
+    raw = normalize_terminal_ticks(_scan(spark, path, schemas.TERMINAL_TICKS_RAW, fmt, options))
     return raw.where(F.col("time").between(rng.start_s, rng.end_s + 59)).select(
         "symbol", from_epoch_ms("time_msc").alias("ts"), "bid", "ask"
     )

@@ -103,3 +103,19 @@ def test_listed_instruments_reads_a_clean_list(spark, data_dir):
     df = listed_instruments(spark, f"{data_dir}/sf0.001/instruments.parquet")
     assert df.columns == ["symbol", "contract"]
     assert df.count() == spark.read.parquet(f"{data_dir}/sf0.001/instruments.parquet").count()
+
+
+def test_terminal_csv_and_parquet_agree(spark, data_dir, scratch):
+    from quotebars.config import TimeRange
+    from quotebars.sources import read_terminal_bars, read_terminal_ticks
+
+    root = f"{data_dir}/odd"
+    rng = TimeRange.of("2024-01-01 00:00:00", "2024-03-31 00:00:00")
+    for name, reader in (("terminal_bars", read_terminal_bars), ("terminal_ticks", read_terminal_ticks)):
+        raw = spark.read.parquet(f"{root}/{name}.parquet")
+        # Upper-case headers, as a text export might write them.
+        raw.select(*[F.col(c).alias(c.upper()) for c in raw.columns]).write.option("header", "true").csv(f"{scratch}/{name}")
+        csv = reader(spark, f"{scratch}/{name}", rng, fmt="csv")
+        parquet = reader(spark, f"{root}/{name}.parquet", rng)
+        assert csv.columns == parquet.columns
+        assert _rows(csv) == _rows(parquet)
