@@ -94,10 +94,17 @@ def chunk_bounds(rng: TimeRange, interval_days: int) -> list[tuple]:
 
 
 def chunk_grid(spark: SparkSession, rng: TimeRange, interval_days: int) -> DataFrame:
-    """The chunks of :func:`chunk_bounds` as a small table."""
-    return spark.createDataFrame(
-        chunk_bounds(rng, interval_days),
-        "chunk_no int, chunk_start timestamp, chunk_end timestamp, is_last boolean",
+    """The chunks of :func:`chunk_bounds` as a small table built from ``spark.range``."""
+    n = len(chunk_bounds(rng, interval_days))
+    span = interval_days * 86400
+    i = F.col("id")
+    start = F.lit(rng.start_s) + i * span
+    end = F.least(start + span, F.lit(rng.end_s))
+    return spark.range(n).select(
+        (i + 1).cast("int").alias("chunk_no"),
+        F.timestamp_seconds(start).alias("chunk_start"),
+        F.timestamp_seconds(end).alias("chunk_end"),
+        (i == n - 1).alias("is_last"),
     )
 
 

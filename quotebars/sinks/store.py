@@ -145,27 +145,20 @@ class SpreadStore:
     def history(self) -> DataFrame:
         """One row per committed load: ``load_id``, ``committed_at``, ``rows`` added.
 
-        Row counts come from the loads' own files (one aggregate over the
-        committed folders); the creation marker of an empty store counts 0.
+        Derived from the commit markers (the first commit of a load id counts)
+        and one aggregate over the committed folders; the creation marker of
+        an empty store counts 0.
         """
-        committed = self.committed()
         markers = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.commits_path}/*")
-        folders = {f: i for i, f in committed.items() if i != "created"}
-        per_folder = (
-            self._load_rows(list(folders))
-            .groupBy("load")
-            .agg(F.count(F.lit(1)).alias("rows"))
-        )
-        chosen = self.spark.createDataFrame(
-            [(i, f) for i, f in committed.items()], "load_id string, load string"
-        )
-        return (
-            markers.select("load_id", "committed_at")
-            .join(chosen, "load_id")
-            .join(per_folder, "load", "left")
-            .groupBy("load_id")
-            .agg(F.min("committed_at").alias("committed_at"), F.coalesce(F.max("rows"), F.lit(0)).cast("bigint").alias("rows"))
+        first = markers.groupBy("load_id").agg(
+            F.min("committed_at").alias("committed_at"),
+            F.min_by("attempt", "committed_at").alias("attempt"),
         )
+        folders = [f for i, f in self.committed().items() if i != "created"]
+        per_folder = self._load_rows(folders).groupBy("load").agg(F.count(F.lit(1)).alias("rows"))
+        return first.join(
+            per_folder, F.concat_ws(".", first["load_id"], first["attempt"]) == per_folder["load"], "left"
+        ).select("load_id", "committed_at", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
 
     # ---- writing ------------------------------------------------------------
 
