@@ -8,6 +8,7 @@ once even when a batch is replayed after a restart.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -34,6 +35,27 @@ class StreamPaths:
     checkpoint: str
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None):
+    """Start a stateful query with ``partitions`` state partitions.
+
+    A stateful query fixes its number of state partitions (the session's
+    shuffle partitions) when it first starts and keeps it in its checkpoint;
+    the setting is applied only while the query starts, and restarts reuse
+    what the checkpoint recorded.
+    """
+    if partitions is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def tick_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Primary ticks landing in ``source`` as a stream (declared schema)."""
     reader = spark.readStream.schema(schemas.QUOTE_TICKS_RAW)
@@ -70,35 +92,47 @@ def streaming_tick_minute_stats(ticks: DataFrame, lateness: str = TICK_LATENESS)
 
 
 def start_tick_minute_stats(
-    spark: SparkSession, paths: StreamPaths, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    paths: StreamPaths,
+    max_files_per_trigger: int | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
-    """Run :func:`streaming_tick_minute_stats` into a Parquet sink (append mode)."""
+    """Run :func:`streaming_tick_minute_stats` into a Parquet sink (append mode).
+
+    ``partitions`` sets the number of state partitions on the first start.
+    """
     stats = streaming_tick_minute_stats(tick_stream(spark, paths.source, max_files_per_trigger))
-    return (
-        stats.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", paths.checkpoint)
-        .start(paths.sink)
-    )
+    with state_partitions(spark, partitions):
+        return (
+            stats.writeStream.format("parquet")
+            .outputMode("append")
+            .option("checkpointLocation", paths.checkpoint)
+            .start(paths.sink)
+        )
 
 
 def start_tick_dedupe(
-    spark: SparkSession, paths: StreamPaths, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    paths: StreamPaths,
+    max_files_per_trigger: int | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Drop re-delivered tick records (same ``seq``) from the stream.
 
     The set of seen ``seq`` values lives in the checkpointed state store, so
     a restart neither re-emits nor loses records.  Rows with a NULL time are
-    kept.
+    kept.  ``partitions`` sets the number of state partitions on the first
+    start.
     """
     ticks = tick_stream(spark, paths.source, max_files_per_trigger)
-    return (
-        ticks.dropDuplicates(["seq"])
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", paths.checkpoint)
-        .start(paths.sink)
-    )
+    with state_partitions(spark, partitions):
+        return (
+            ticks.dropDuplicates(["seq"])
+            .writeStream.format("parquet")
+            .outputMode("append")
+            .option("checkpointLocation", paths.checkpoint)
+            .start(paths.sink)
+        )
 
 
 def late_tick_split(batch: DataFrame, newest_before_ms: int | None, lateness_ms: int = TICK_LATENESS_MS) -> DataFrame:
