@@ -198,21 +198,38 @@ def repeated_spans(texts: DataFrame, length: int, shard: int = SHARD) -> DataFra
         for batch in batches:
             yield batch.filter(pa.array(wanted(batch.column("node").fill_null(0).to_numpy())))
 
+    def found_in(rows: list[tuple[int, int, bytes]], own: Shard, marks: np.ndarray) -> pa.RecordBatch:
+        edge = np.flatnonzero(np.diff(np.concatenate([[0], marks.view(np.int8), [0]])))
+        starts, ends = edge[::2], edge[1::2] - 1 + length
+        which = np.searchsorted(own.starts, starts, "right") - 1
+        node, first = np.array([r[:2] for r in rows], np.int64).T
+        shift = first[which] - own.starts[which]
+        return pa.record_batch([pa.array(node[which]), pa.array(starts + shift), pa.array(ends + shift)], names=["node", "start", "end"])
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in key_runs(batches, "block"):
-            node, first, side = (rows.column(c).to_numpy() for c in ("node", "first", "side"))
-            texts_ = rows.column("bytes").to_pylist()
-            parts = [np.flatnonzero(side == k) for k in range(1 + side.max())]
-            if not len(parts[0]):
-                continue  # the other block of the pair is empty
-            shards = [Shard([texts_[i] for i in part], length) for part in parts]
-            found = shards[0].shared_with(shards[1]) if len(parts) > 1 else (shards[0].repeats(),)
-            for part, own, marks in zip(parts, shards, found):
-                edge = np.flatnonzero(np.diff(np.concatenate([[0], marks.view(np.int8), [0]])))
-                starts, ends = edge[::2], edge[1::2] - 1 + length
-                which = np.searchsorted(own.starts, starts, "right") - 1
-                shift = first[part[which]] - own.starts[which]
-                yield pa.record_batch([pa.array(node[part[which]]), pa.array(starts + shift), pa.array(ends + shift)], names=["node", "start", "end"])
+        # small groups share a shard, where a passage that several of them hold counts once
+        held: dict[int, tuple[int, int, bytes]] = {}
+        size = 0
+        for run in key_runs(batches, "block"):
+            sides = run.column("side").to_numpy()
+            rows = list(zip(*(run.column(c).to_pylist() for c in ("node", "first", "bytes"))))
+            if sides.any():
+                parts = [[r for r, side in zip(rows, sides) if side == k] for k in (0, 1)]
+                if parts[0]:
+                    shards = [Shard([r[2] for r in part], length) for part in parts]
+                    yield from map(found_in, parts, shards, shards[0].shared_with(shards[1]))
+                continue
+            for passage, row in zip(run.column("passage").to_pylist(), rows):
+                if passage not in held:
+                    held[passage] = row
+                    size += len(row[2])
+            if size >= shard:
+                own = Shard([r[2] for r in held.values()], length)
+                yield found_in(list(held.values()), own, own.repeats())
+                held, size = {}, 0
+        if held:
+            own = Shard([r[2] for r in held.values()], length)
+            yield found_in(list(held.values()), own, own.repeats())
 
     cut = F.substr(F.col("text").cast("binary"), (F.col("first") + 1).cast("int"), (F.col("last") - F.col("first")).cast("int"))
     pieces = (
