@@ -163,7 +163,8 @@ def decode(n: int, width: int, sizes: np.ndarray, checks: np.ndarray, words: np.
         span = part >> np.where(hit, np.uint64(0), _BITS[classes])
         free = np.where(hit, np.uint64(0), np.minimum((code - low) // span, (np.uint64(1) << _BITS[classes]) - np.uint64(1)))
         low += span * free
-        row[:] = np.where(hit, np.where(hit2, guess2, guess1), _FIRST[classes] + free.astype(np.int64))
+        found = _FIRST[classes] + free.astype(np.int64)  # beyond the limit only in a damaged block
+        row[:] = np.where(hit, np.where(hit2, guess2, guess1), np.minimum(found, LIMIT - 1))
         some, span = _unsettled(low, span)
         code[some] = code[some] << _U32 | words[np.minimum(at[some], len(words) - 1)]
         at[some] += 1
