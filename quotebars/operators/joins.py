@@ -8,6 +8,8 @@ spreads over many tasks.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -29,17 +31,18 @@ def join_tick_stats(bars: DataFrame, stats: DataFrame) -> DataFrame:
 def join_one_to_one(
     left: DataFrame, right: DataFrame, keys: list[str], how: str = "left"
 ) -> DataFrame:
-    """Join that fails when either side repeats a key among the joined rows.
+    """Join that fails when either side repeats a key, whether or not it finds a partner.
 
-    The check is part of the plan: after the join the rows are already
-    clustered by ``keys``, so counting rows per key needs no further shuffle,
-    and a repeated key raises when the result is computed.  Keys of a left
-    row without a partner cannot repeat on the right.
+    The check is part of the plan: each side counts its rows per key where
+    the join needs them clustered by ``keys`` anyway, and a repeated key
+    raises when the result is computed.
     """
-    joined = left.join(right, keys, how)
-    per_key = Window.partitionBy(*keys)
-    checked = joined.withColumn("__rows_per_key", F.count(F.lit(1)).over(per_key))
-    return checked.where(
+    return _checked_unique(left, keys).join(_checked_unique(right, keys), keys, how)
+
+
+def _checked_unique(df: DataFrame, keys: list[str]) -> DataFrame:
+    counted = df.withColumn("__rows_per_key", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
+    return counted.where(
         F.when(
             F.col("__rows_per_key") > 1,
             F.raise_error(F.lit("join is not one-to-one: a key repeats on one side")),
@@ -90,14 +93,16 @@ def choose_tick_feed(
     ``primary`` when the symbol has primary ticks, else ``backup`` when it has
     readable backup ticks, else ``none``.  The choice is per symbol, never per
     minute.  The inputs are one-column tables of symbols (distinct or not).
+
+    Semi and anti joins keep the size Spark expects of the result at a few
+    instrument lists, so that a later join can broadcast it, under Spark's own
+    check, and need not shuffle bars or ticks by symbol.
     """
-    p = primary_symbols.select("symbol").distinct().withColumn("__p", F.lit(True))
-    b = backup_symbols.select("symbol").distinct().withColumn("__b", F.lit(True))
-    return (
-        instruments.join(p, "symbol", "left")
-        .join(b, "symbol", "left")
-        .select(
-            *instruments.columns,
-            F.when(F.col("__p"), "primary").when(F.col("__b"), "backup").otherwise("none").alias("feed"),
-        )
-    )
+    primary, backup = primary_symbols.select("symbol").distinct(), backup_symbols.select("symbol").distinct()
+    others = instruments.join(primary, "symbol", "left_anti")
+    feeds = {
+        "primary": instruments.join(primary, "symbol", "left_semi"),
+        "backup": others.join(backup, "symbol", "left_semi"),
+        "none": others.join(backup, "symbol", "left_anti"),
+    }
+    return reduce(DataFrame.unionByName, (rows.select(*instruments.columns, F.lit(feed).alias("feed")) for feed, rows in feeds.items()))

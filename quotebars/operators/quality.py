@@ -107,7 +107,7 @@ def null_profile(df: DataFrame, table_name: str) -> DataFrame:
         aggs += [
             F.count_if(c.isNull()).alias(f"n{len(names)}"),
             (F.count_if(F.isnan(c)) if is_float else F.lit(0).cast("bigint")).alias(f"f{len(names)}"),
-            (F.count_if(F.trim(c) == "") if is_text else F.lit(0).cast("bigint")).alias(f"e{len(names)}"),
+            (F.count_if(~c.rlike(r"\S")) if is_text else F.lit(0).cast("bigint")).alias(f"e{len(names)}"),
         ]
         names.append(field.name)
     wide = df.agg(F.count(F.lit(1)).alias("rows"), *aggs)

@@ -91,7 +91,9 @@ class SpreadStore:
     def _commit_rows(self) -> list:
         try:
             return self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.commits_path}/*").collect()
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
 
     def committed(self) -> dict[str, str]:
@@ -114,19 +116,13 @@ class SpreadStore:
         """Rows of the given load attempts, read by their folders only.
 
         Listing just the committed folders keeps reads independent of stopped
-        attempts and of how many loads the store holds.
+        attempts and of how many loads the store holds.  A committed folder
+        that is missing fails the read: its rows would be loaded again.
         """
         if not folders:
             return self.spark.createDataFrame([], LOAD_ROWS_SCHEMA)
         paths = [f"{self.loads_path}/load={f}" for f in folders]
-        try:
-            return (
-                self.spark.read.schema(LOAD_ROWS_SCHEMA)
-                .option("basePath", self.loads_path)
-                .parquet(*paths)
-            )
-        except AnalysisException:
-            return self.spark.createDataFrame([], LOAD_ROWS_SCHEMA)
+        return self.spark.read.schema(LOAD_ROWS_SCHEMA).option("basePath", self.loads_path).parquet(*paths)
 
     def load_symbols(self, load_ids: list[str], committed: dict[str, str] | None = None) -> DataFrame:
         """Distinct symbols that the given committed loads added rows for."""
@@ -146,10 +142,10 @@ class SpreadStore:
         """One row per committed load: ``load_id``, ``committed_at``, ``rows`` added.
 
         Derived from the commit markers (the first commit of a load id counts)
-        and one aggregate over the committed folders; the creation marker of
-        an empty store counts 0.
+        and one aggregate over the committed folders.  Creating an empty store
+        is no load.
         """
-        markers = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.commits_path}/*")
+        markers = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.commits_path}/*").where("load_id <> 'created'")
         first = markers.groupBy("load_id").agg(
             F.min("committed_at").alias("committed_at"),
             F.min_by("attempt", "committed_at").alias("attempt"),
@@ -169,15 +165,21 @@ class SpreadStore:
         """
         committed = self.committed()
         if not committed:
-            self._commit("created", "0")
-            committed = {"created": "created.0"}
+            attempt = uuid.uuid4().hex[:12]
+            self._commit("created", attempt)
+            committed = {"created": f"created.{attempt}"}
         return committed
 
     def _commit(self, load_id: str, attempt: str) -> None:
+        """Write the marker of one attempt; the earliest complete marker of a load id counts.
+
+        Each attempt has a folder of its own, so one that was cut off while
+        writing its marker never stands in the way of the next.
+        """
         marker = self.spark.createDataFrame(
             [(load_id, attempt, None, datetime.now(timezone.utc).isoformat())], COMMIT_SCHEMA
         )
-        marker.coalesce(1).write.mode("ignore").json(f"{self.commits_path}/{load_id}")
+        marker.coalesce(1).write.mode("errorifexists").json(f"{self.commits_path}/{load_id}.{attempt}")
 
     def stage(self, batch: DataFrame, keys: list[str] | None = None, load_id: str | None = None) -> StagedLoad:
         """Write the batch and its new rows, without making them visible.
@@ -294,9 +296,7 @@ def export_sorted(
     """
     rows = df if symbols is None else df.join(symbols.select("SYMBOL").distinct(), "SYMBOL", "left_semi")
     writer = sort_by_time(rows, partitions).write.mode("overwrite").partitionBy("SYMBOL")
-    if symbols is not None:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+    writer.option("partitionOverwriteMode", "static" if symbols is None else "dynamic").parquet(path)
     return df.sparkSession.read.schema(schemas.SPREAD_BARS).parquet(path).select(*schemas.SPREAD_COLUMNS)
 
 

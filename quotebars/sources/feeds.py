@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from quotebars import schemas
 from quotebars.config import TimeRange
 from quotebars.functions import from_epoch_ms, from_epoch_s, nan_to_null, parse_utc
+from quotebars.functions.prices import to_long_or_zero
 from quotebars.sources.instruments import listed_instruments
 
 
@@ -114,17 +115,25 @@ def _optional(df: DataFrame, name: str, dtype: str) -> Column:
 # ---- bars and ticks -------------------------------------------------------
 
 
+def _volume(raw: DataFrame) -> Column:
+    if {name.lower(): kind for name, kind in raw.dtypes}.get("vol") != "string":
+        return _optional(raw, "vol", "bigint")
+    text = _optional(raw, "vol", "string")
+    return F.when(text.isNotNull(), to_long_or_zero(text))
+
+
 def normalize_bars(raw: DataFrame, order_col: str = "seq") -> DataFrame:
     """Public bars to ``(symbol, ts, open, high, low, close, tick_volume, seq)``.
 
     Names match in any case; ``datetime`` is epoch milliseconds; NaN prices
-    become NULL; a missing ``vol`` column gives a NULL volume.
+    become NULL; a missing ``vol`` column gives a NULL volume.  Volumes in text
+    lose their fractions, and text that is no number counts as 0.
     """
     return raw.select(
         _required(raw, "symbol").cast("string").alias("symbol"),
         from_epoch_ms(_required(raw, "datetime").cast("bigint")).alias("ts"),
         *[nan_to_null(_required(raw, c).cast("double")).alias(c) for c in ("open", "high", "low", "close")],
-        _optional(raw, "vol", "bigint").alias("tick_volume"),
+        _volume(raw).alias("tick_volume"),
         _optional(raw, order_col, "bigint").alias("seq"),
     )
 

@@ -13,6 +13,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,9 +87,9 @@ def spread_bar_stream(spark: SparkSession, source: str, max_files_per_trigger: i
     return reader.parquet(source)
 
 
-def stream_load_id(name: str, batch_id: int) -> str:
-    """The store load id of one micro-batch of a named stream."""
-    return f"{name}-{batch_id:012d}"
+def stream_load_id(name: str, run: str, batch_id: int) -> str:
+    """The store load id of one micro-batch of a named stream with the checkpoint ``run``."""
+    return f"{name}-{run}-{batch_id:012d}"
 
 
 def start_store_append(
@@ -98,10 +100,17 @@ def start_store_append(
     name: str = "stream",
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Insert-only load of each micro-batch of spread bars into ``store``."""
+    """Insert-only load of each micro-batch of spread bars into ``store``.
+
+    Load ids hold an id that lives beside the checkpoint, so a replayed batch is
+    known again, while another stream, or a fresh checkpoint, under the same
+    name loads its own rows.
+    """
+    own = spark.range(1).select(F.lit(uuid.uuid4().hex[:12]).alias("run"))
+    run = write_if_absent(own, f"{checkpoint.rstrip('/')}/load-run").first()["run"]
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        store.insert_new(batch, load_id=stream_load_id(name, batch_id))
+        store.insert_new(batch, load_id=stream_load_id(name, run, batch_id))
 
     return (
         spread_bar_stream(spark, source, max_files_per_trigger)
@@ -118,7 +127,7 @@ def stream_new_row_counts(store: SpreadStore, name: str = "stream") -> DataFrame
     parts = []
     for load_id in store.committed_loads():
         if load_id.startswith(prefix):
-            batch_id = int(load_id[len(prefix):])
+            batch_id = int(load_id.rsplit("-", 1)[1])
             parts.append(store.load_counts(load_id).select(F.lit(batch_id).cast("bigint").alias("batch_id"), "*"))
     if not parts:
         return spark.createDataFrame([], "batch_id bigint, SYMBOL string, new_rows bigint")

@@ -328,7 +328,7 @@ def test_store_history_lists_loads_and_rows(spark, scratch):
                      load_id="second")
     store.insert_new(_spread_rows(spark, [("A", "t1", 3.0, 1.0, 1.0, 1.0, 1, 0.1)]), load_id="third")
     got = {r.load_id: r.rows for r in store.history().collect()}
-    assert got == {"created": 0, "first": 2, "second": 1, "third": 0}
+    assert got == {"first": 2, "second": 1, "third": 0}
 
 
 def test_one_to_one_join_fails_on_repeated_raw_bars(spark, data_dir):
@@ -362,3 +362,39 @@ def test_spread_bars_refuse_a_non_utc_session(spark):
             public_spread_bars(hand_feeds(spark), rng)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_store_survives_a_cut_off_marker_and_reports_missing_loads(spark, scratch):
+    import os
+
+    from pyspark.errors import AnalysisException
+
+    store = SpreadStore(spark, f"{scratch}/store")
+    row = lambda symbol: _spread_rows(spark, [(symbol, "2024.01.01 00:00:00", 1.0, 1.0, 1.0, 1.0, 1, 0.1)])
+    os.makedirs(f"{scratch}/store/commits/first.stopped".replace("file:", ""))  # an attempt that ended while writing its marker
+    store.insert_new(row("A"), load_id="first")
+    store.insert_new(row("B"), load_id="second")
+    assert {r.SYMBOL for r in store.read().collect()} == {"A", "B"}
+    gone = f"{store.loads_path}/load={store.committed()['second']}".replace("file:", "")
+    os.rename(gone, gone.replace("load=", "moved="))
+    with pytest.raises(AnalysisException):
+        store.read().collect()
+
+
+def test_one_to_one_join_sees_repeats_without_a_partner(spark):
+    from pyspark.errors import PySparkException
+
+    from quotebars.operators.joins import join_one_to_one
+
+    one = spark.createDataFrame([(1, "a")], "k int, x string")
+    with pytest.raises(PySparkException):
+        join_one_to_one(one, spark.createDataFrame([(2, "b"), (2, "c")], "k int, y string"), ["k"]).collect()
+    assert join_one_to_one(one, spark.createDataFrame([(1, "b")], "k int, y string"), ["k"]).collect() == [(1, "a", "b")]
+
+
+def test_text_volumes_load_as_whole_numbers(spark):
+    from quotebars.sources.feeds import normalize_bars
+
+    rows = [("A", 0, 1.0, 1.0, 1.0, 1.0, v, i) for i, v in enumerate(["12.7", "abc", None, "5"])]
+    bars = spark.createDataFrame(rows, "symbol string, datetime long, open double, high double, low double, close double, vol string, seq long")
+    assert [r.tick_volume for r in normalize_bars(bars).orderBy("seq").collect()] == [12, 0, None, 5]

@@ -83,7 +83,7 @@ def test_store_append_writes_each_key_once(spark, paths):
     land(spark, [row], schemas.SPREAD_BARS, paths.source)
     drain(bar_jobs.start_store_append(spark, paths.source, store, paths.checkpoint, "t"))
     # A replay of the committed micro-batch writes nothing.
-    store.insert_new(spark.createDataFrame([row], schemas.SPREAD_BARS), load_id=bar_jobs.stream_load_id("t", 0))
+    store.insert_new(spark.createDataFrame([row], schemas.SPREAD_BARS), load_id=next(i for i in store.committed_loads() if i.startswith("t-")))
     land(spark, [row, ("A", "2024.01.01 00:01:00", 2.0, 2.0, 2.0, 2.0, 2, 0.2)], schemas.SPREAD_BARS, paths.source)
     drain(bar_jobs.start_store_append(spark, paths.source, store, paths.checkpoint, "t"))
     assert store.read().count() == 2
