@@ -35,6 +35,13 @@ def line_shingles(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return mix(words + np.uint64(1)), np.stack([starts, starts + np.maximum(lengths - SHINGLE + 1, 1)], 1)
 
 
+def line_hashes(lines: list[bytes], shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A hash of each line's text, from :func:`line_shingles` of the lines."""
+    place = np.arange(len(shingles), dtype=np.uint64) - np.repeat(bounds[:, 0], np.diff(np.append(bounds[:, 0], len(shingles)))).astype(np.uint64)
+    lengths = np.array([len(x) for x in lines], np.uint64)
+    return mix(np.add.reduceat(shingles * (2 * place + np.uint64(1)), bounds.reshape(-1))[::2] + lengths).view(np.int64)
+
+
 def signatures(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The hash of each line's text and its ``BANDS`` band values."""
     shingles, bounds = line_shingles(lines)
@@ -43,9 +50,7 @@ def signatures(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     for k, (a, b) in enumerate(_RANDOM.T):
         least = np.minimum.reduceat(small * a + b, cuts)[::2]
         bands[:, k // ROWS] = mix(bands[:, k // ROWS] + least + np.uint64(k + 1))
-    place = np.arange(len(shingles), dtype=np.uint64) - np.repeat(bounds[:, 0], np.diff(np.append(bounds[:, 0], len(shingles)))).astype(np.uint64)
-    lengths = np.array([len(x) for x in lines], np.uint64)
-    return mix(np.add.reduceat(shingles * (2 * place + np.uint64(1)), cuts)[::2] + lengths), bands
+    return line_hashes(lines, shingles, bounds), bands
 
 
 def _cleaned(text: bytes | None) -> list[tuple[int, bytes]]:
@@ -73,14 +78,20 @@ def _all_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(first) * BANDS).astype(np.int32)), pa.array(bands.view(np.int64).reshape(-1)))
         rows = pa.array(rows)
         yield pa.record_batch(
-            [batch.column("doc_id").take(rows), batch.column("print").take(rows), pa.array(numbers, pa.int32()), pa.array(hashes.view(np.int64)[which]), lists],
+            [batch.column("doc_id").take(rows), batch.column("print").take(rows), pa.array(numbers, pa.int32()), pa.array(hashes[which]), lists],
             names=["doc_id", "print", "number", "line", "bands"],
         )
 
 
-def _similar(one: np.ndarray, other: np.ndarray, similarity: float) -> bool:
-    common = len(np.intersect1d(one, other, assume_unique=True))
-    return common >= similarity * (len(one) + len(other) - common) - 1e-9
+def _similar(ones: list[bytes], others: list[bytes], similarity: float) -> list[bool]:
+    """Which lines reach the similarity with their partners, on their full shingle sets."""
+    shingles, bounds = line_shingles(ones + others)
+    sets = [np.unique(shingles[a:b]) for a, b in bounds]
+    out = []
+    for one, other in zip(sets[: len(ones)], sets[len(ones) :]):
+        common = len(np.intersect1d(one, other, assume_unique=True))
+        out.append(common >= similarity * (len(one) + len(other) - common) - 1e-9)
+    return out
 
 
 def similar_lines(docs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
@@ -92,21 +103,19 @@ def similar_lines(docs: DataFrame, lines: DataFrame, similarity: float) -> DataF
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, _, _, found, _ in _distinct_lines(batches):
-            shingles, bounds = line_shingles(found)
-            hashes = signatures(found)[0]
-            some = np.flatnonzero(wanted(hashes.view(np.int64)))
-            sets = [np.unique(shingles[a:b]).tobytes() for a, b in bounds[some]]
-            yield pa.record_batch([pa.array(hashes.view(np.int64)[some]), pa.array(sets, pa.binary())], names=["line", "shingles"])
+            hashes = line_hashes(found, *line_shingles(found))
+            some = np.flatnonzero(wanted(hashes))
+            yield pa.record_batch([pa.array(hashes[some]), pa.array([found[k] for k in some], pa.binary())], names=["line", "content"])
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = ([np.frombuffer(x, np.uint64) for x in batch.column(c).to_pylist()] for c in ("one", "other"))
-            yield batch.select(["a", "b"]).filter(pa.array([_similar(x, y, similarity) for x, y in zip(*sets)], pa.bool_()))
+        for batch in (y for b in batches for x in slices(b, "one") for y in slices(x, "other")):
+            found = _similar(batch.column("one").to_pylist(), batch.column("other").to_pylist(), similarity)
+            yield batch.select(["a", "b"]).filter(pa.array(found, pa.bool_()))
 
-    sets = written(docs.mapInArrow(texts, "line long, shingles binary").dropDuplicates(["line"]), "line-shingles")
+    contents = written(docs.mapInArrow(texts, "line long, content binary").dropDuplicates(["line"]), "line-contents")
     return (
-        pairs.join(sets.withColumnRenamed("shingles", "other"), "line")
-        .join(sets.select(F.col("line").alias("first"), F.col("shingles").alias("one")), "first")
+        pairs.join(contents.withColumnRenamed("content", "other"), "line")
+        .join(contents.select(F.col("line").alias("first"), F.col("content").alias("one")), "first")
         .select(F.col("first").alias("a"), F.col("line").alias("b"), "one", "other")
         .mapInArrow(verify, "a long, b long")
     )
