@@ -21,17 +21,28 @@ LIMIT = 1 << 17
 
 _CLASSES = 36
 _WHOLE = 1 << 16
-_SLOTS1, _SLOTS2 = 1024, 2048
+_BITS1, _BITS2 = 10, 11
 _REBUILD = 64
 _U32, _U16 = np.uint64(32), np.uint64(16)
 _LOW = np.uint64((1 << 32) - 1)
 
+#: What an id was: none of the guesses, the order-1 guess, the order-2 guess.
+_MISS, _FIRST_HIT, _SECOND_HIT = 0, 1, 2
+#: Chances of both guesses share a number, order 2 in its lower half.  Each id
+#: takes a sixteenth of a chance away and gives 4095 to that of a guess that was
+#: right; after an order-2 hit, nothing is learned about order 1.
+_DECAY = np.array([0xFFF << 32 | 0xFFF, 0xFFF << 32 | 0xFFF, 0xFFF])
+_GAIN = np.array([0, 4095 << 32, 4095])
+
 
 def _size_classes() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Class of every id, and the first id and the free bits of every class: two classes for each bit length."""
+    """Class of every id, and the first id and the free bits of every class: two classes for each bit length.
+
+    A last class without free bits stands for ids that a guess told.
+    """
     bits = np.array([max(k // 2 - 1, 0) for k in range(_CLASSES)])
     first = np.append(0, np.cumsum(1 << bits)[:-1])
-    return (np.searchsorted(first, np.arange(LIMIT), "right") - 1).astype(np.int64), first.astype(np.int64), bits.astype(np.uint64)
+    return np.searchsorted(first, np.arange(LIMIT), "right") - 1, np.append(first, 0), np.append(bits, 0)
 
 
 _CLASS_OF, _FIRST, _BITS = _size_classes()
@@ -41,52 +52,61 @@ class _Model:
     """The models of ``n`` blocks, each at the same place of its block."""
 
     def __init__(self, n: int) -> None:
-        lanes = np.arange(n)
-        self.base1, self.base2, self.base_mix, self.base_last = lanes * _SLOTS1, lanes * _SLOTS2, lanes * 32, lanes * 27
-        self.next1, self.next2 = np.zeros(n * _SLOTS1, np.int32), np.zeros(n * _SLOTS2, np.int32)
-        self.sure1, self.sure2 = np.zeros(n * _SLOTS1, np.int8), np.zeros(n * _SLOTS2, np.int8)
-        self.chances = [np.full(n * 32, 1 << 14, np.int64), np.full(n * 27, 1 << 14, np.int64), np.full(n * 32, 1 << 14, np.int64), np.full(n * 27, 1 << 14, np.int64)]
-        self.last, self.before, self.held = np.zeros(n, np.int64), np.zeros(n, np.int64), np.zeros(n, np.int64)
-        self.seen = np.ones((n, _CLASSES)) * (_BITS + np.uint64(1))
-        self.base_class, self.steps = lanes * (_CLASSES + 1), 0
-        self.edges = np.zeros((n, _CLASSES + 1), np.int64)
-
-    def predict(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The order-2 and order-1 guesses, and the shares of ``_WHOLE`` that they get."""
-        if self.steps % _REBUILD == 0:
-            share = self.seen * ((4096 - 4 * _CLASSES) / self.seen.sum(1, keepdims=True))
-            np.cumsum(share.astype(np.int64) + 4, 1, out=self.edges[:, 1:])
-            self.edges[:, -1] = 4096
-        self.steps += 1
-        mixed = self.last * 0x9E3779B1
-        self.at1 = self.base1 + (mixed >> 15 & _SLOTS1 - 1)
-        self.at2 = self.base2 + ((mixed + self.before * 0x85EBCA77) >> 15 & _SLOTS2 - 1)
-        self.guess1, self.guess2 = self.next1[self.at1], self.next2[self.at2]
-        self.by_mix = self.base_mix + (self.sure2[self.at2] * 8 + self.sure1[self.at1] * 2 + (self.guess1 == self.guess2))
-        self.by_last = self.base_last + self.held
-        second = 32 + ((self.chances[0][self.by_mix] + self.chances[1][self.by_last]) * 30000 >> 16)
-        first = 16 + ((self.chances[2][self.by_mix] + self.chances[3][self.by_last]) * (_WHOLE - 2048 - second) >> 17)
-        return self.guess2, self.guess1, second, first
-
-    def update(self, ids: np.ndarray, hit2: np.ndarray, hit1: np.ndarray) -> None:
-        """Learn the ids that came; ``hit1`` is set only where ``hit2`` is not."""
-        for table, at, hit, some in zip(self.chances, (self.by_mix, self.by_last) * 2, (hit2, hit2, hit1, hit1), (None, None, ~hit2, ~hit2)):
-            old = table[at]
-            step = (hit * 65535 - old) >> 4
-            table[at] = old + (step if some is None else step * some)
-        right1 = self.guess1 == ids
-        self.sure2[self.at2] = np.where(hit2, np.minimum(self.sure2[self.at2] + 1, 3), 0)
-        self.sure1[self.at1] = np.where(right1, np.minimum(self.sure1[self.at1] + 1, 3), 0)
-        self.next2[self.at2] = self.next1[self.at1] = ids
-        self.held = self.held % 9 * 3 + np.where(hit2, 2, hit1)
-        self.before, self.last = self.last, ids
-        missed = np.flatnonzero(~(hit2 | hit1))
-        self.seen[missed, _CLASS_OF[ids[missed]]] += 24
-
-    def class_share(self, classes: np.ndarray, rest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where a class begins and ends in the ``rest`` that no guess gets."""
-        at, edges = self.base_class + classes, self.edges.reshape(-1)
-        return rest * edges[at] >> 12, rest * edges[at + 1] >> 12
+        self.n, self.lanes = n, np.arange(n)
+        self.base1, self.base2, self.base_mix, self.base_held = (self.lanes << b for b in (_BITS1, _BITS2, 5, 6))
+        # the id that came last after a context, and in its two lowest bits how often it was right in a row
+        self.next1, self.next2 = np.zeros(n << _BITS1, np.int32), np.zeros(n << _BITS2, np.int32)
+        self.by_mix, self.by_held = np.full(n << 5, 1 << 46 | 1 << 14), np.full(n << 6, 1 << 46 | 1 << 14)
+        self.last, self.before, self.held = np.zeros(n, np.uint32), np.zeros(n, np.uint32), np.zeros(n, np.int64)
+        self.seen = np.repeat(_BITS + 1.0, n).reshape(-1, n)
+        self.edges, self.recent = np.zeros((_CLASSES + 2, n), np.int32), []
+        self._share_out()
+
+    def _share_out(self) -> None:
+        """Give each size class its share of 4096 by the ids seen so far."""
+        if self.recent:
+            self.seen += 24 * np.bincount(np.concatenate(self.recent), minlength=self.seen.size).reshape(-1, self.n)
+            self.recent = []
+        seen = self.seen[:-1]
+        share = (seen * ((4096 - 4 * _CLASSES) / seen.sum(0))).astype(np.int32) + 4
+        np.cumsum(share, 0, out=self.edges[1:-1])
+        self.edges[-2:] = 4096
+
+    def predict(self) -> None:
+        """Set the order-2 and order-1 guesses, and the shares of ``_WHOLE`` that they get."""
+        if len(self.recent) == _REBUILD:
+            self._share_out()
+        mixed = self.last * np.uint32(0x9E3779B1)
+        self.at1 = self.base1 + (mixed >> np.uint32(32 - _BITS1))
+        self.at2 = self.base2 + (mixed + self.before * np.uint32(0x85EBCA77) >> np.uint32(32 - _BITS2))
+        after1, after2 = self.next1.take(self.at1), self.next2.take(self.at2)
+        self.guess1, self.guess2, self.sure1, self.sure2 = after1 >> 2, after2 >> 2, after1 & 3, after2 & 3
+        self.at_mix = self.base_mix + (self.sure2 * 8 + self.sure1 * 2 + (self.guess1 == self.guess2))
+        self.at_held = self.base_held + self.held
+        self.chance_mix, self.chance_held = self.by_mix.take(self.at_mix), self.by_held.take(self.at_held)
+        both = self.chance_mix + self.chance_held
+        self.second = 32 + ((both & 0xFFFFFFFF) * 30000 >> 16)
+        self.taken = self.second + 16 + ((both >> 32) * (_WHOLE - 2048 - self.second) >> 17)
+
+    def interval(self, kind: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Begin and width of the part of ``_WHOLE`` that stands for what came."""
+        at, rest, miss = classes * self.n + self.lanes, _WHOLE - self.taken, kind == _MISS
+        edges = self.edges.reshape(-1)
+        start = np.where(miss, self.taken + (rest * edges.take(at) >> 12), self.second * (kind == _FIRST_HIT))
+        end = np.where(miss, self.taken + (rest * edges.take(at + self.n) >> 12), np.where(kind == _SECOND_HIT, self.second, self.taken))
+        return start.view(np.uint64), (end - start).view(np.uint64)
+
+    def update(self, ids: np.ndarray, kind: np.ndarray, classes: np.ndarray) -> None:
+        """Learn the ids that came."""
+        decay, gain = _DECAY.take(kind), _GAIN.take(kind)
+        self.by_mix[self.at_mix] = self.chance_mix - (self.chance_mix >> 4 & decay) + gain
+        self.by_held[self.at_held] = self.chance_held - (self.chance_held >> 4 & decay) + gain
+        moved = ids << 2
+        self.next2[self.at2] = moved + np.minimum(self.sure2 + 1, 3) * (self.guess2 == ids)
+        self.next1[self.at1] = moved + np.minimum(self.sure1 + 1, 3) * (self.guess1 == ids)
+        self.held = (self.held << 2 | kind) & 63
+        self.before, self.last = self.last, ids.astype(np.uint32)
+        self.recent.append(classes * self.n + self.lanes)
 
 
 def _unsettled(low: np.ndarray, span: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -110,25 +130,21 @@ def encode(ids: np.ndarray) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
     model, low, span = _Model(lanes), np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64)
     out, used = np.zeros((lanes, width + 2), np.uint32), np.zeros(lanes, np.int64)
     for now in np.ascontiguousarray(table.T):
-        guess2, guess1, second, first = model.predict()
-        hit2 = guess2 == now
-        hit1 = (guess1 == now) & ~hit2
-        hit = hit2 | hit1
-        classes, taken = _CLASS_OF[now], second + first
-        start, end = model.class_share(classes, _WHOLE - taken)
-        start = np.where(hit, np.where(hit2, 0, second), start + taken)
-        end = np.where(hit, np.where(hit2, second, taken), end + taken)
+        model.predict()
+        kind = np.where(model.guess2 == now, _SECOND_HIT, model.guess1 == now)
+        classes = np.where(kind == _MISS, _CLASS_OF.take(now), _CLASSES)
+        start, share = model.interval(kind, classes)
         part = span >> _U16
-        low += part * start.astype(np.uint64)
-        part *= (end - start).astype(np.uint64)
-        span = part >> np.where(hit, np.uint64(0), _BITS[classes])
-        low += span * np.where(hit, 0, now - _FIRST[classes]).astype(np.uint64)
+        low += part * start
+        span = part * share >> _BITS.take(classes).view(np.uint64)
+        low += span * np.where(kind == _MISS, now - _FIRST.take(classes), 0).view(np.uint64)
         some, span = _unsettled(low, span)
-        out[some, used[some]] = low[some] >> _U32
+        ready = low[some]
+        out[some, used[some]] = ready >> _U32
         used[some] += 1
-        low[some] <<= _U32
+        low[some] = ready << _U32
         span[some] <<= _U32
-        model.update(now, hit2, hit1)
+        model.update(now, kind, classes)
     every = np.arange(lanes)
     out[every, used], out[every, used + 1] = low >> _U32, low & _LOW
     sizes = used + 2
@@ -148,29 +164,26 @@ def decode(n: int, width: int, sizes: np.ndarray, checks: np.ndarray, words: np.
     at = at + 2
     table = np.zeros((width, lanes), np.int64)
     for row in table:
-        guess2, guess1, second, first = model.predict()
-        taken, part = second + first, span >> _U16
-        value = np.minimum((code - low) // part, np.uint64(_WHOLE - 1)).astype(np.int64)
-        hit2 = value < second
-        hit1 = (value < taken) & ~hit2
-        hit, rest = hit2 | hit1, _WHOLE - taken
-        classes = ((rest[:, None] * model.edges[:, 1:-1] >> 12) <= (value - taken)[:, None]).sum(1)
-        start, end = model.class_share(classes, rest)
-        start = np.where(hit, np.where(hit2, 0, second), start + taken)
-        end = np.where(hit, np.where(hit2, second, taken), end + taken)
-        low += part * start.astype(np.uint64)
-        part *= (end - start).astype(np.uint64)
-        span = part >> np.where(hit, np.uint64(0), _BITS[classes])
-        free = np.where(hit, np.uint64(0), np.minimum((code - low) // span, (np.uint64(1) << _BITS[classes]) - np.uint64(1)))
+        model.predict()
+        part = span >> _U16
+        value = np.minimum((code - low) // part, np.uint64(_WHOLE - 1)).view(np.int64)
+        kind = np.where(value < model.second, _SECOND_HIT, value < model.taken)
+        place = ((value - model.taken + 1 << 12) - 1) // (_WHOLE - model.taken)
+        classes = np.where(kind == _MISS, (model.edges[1:-2] <= place.astype(np.int32)).sum(0, dtype=np.int8).astype(np.int64), _CLASSES)
+        start, share = model.interval(kind, classes)
+        low += part * start
+        bits = _BITS.take(classes).view(np.uint64)
+        span = part * share >> bits
+        free = np.minimum((code - low) // span, (np.uint64(1) << bits) - np.uint64(1))
         low += span * free
-        found = _FIRST[classes] + free.astype(np.int64)  # beyond the limit only in a damaged block
-        row[:] = np.where(hit, np.where(hit2, guess2, guess1), np.minimum(found, LIMIT - 1))
+        found = np.minimum(_FIRST.take(classes) + free.view(np.int64), LIMIT - 1)  # beyond the limit only in a damaged block
+        row[:] = np.where(kind == _MISS, found, np.where(kind == _SECOND_HIT, model.guess2, model.guess1))
         some, span = _unsettled(low, span)
         code[some] = code[some] << _U32 | words[np.minimum(at[some], len(words) - 1)]
         at[some] += 1
         low[some] <<= _U32
         span[some] <<= _U32
-        model.update(row, hit2, hit1)
+        model.update(row, kind, classes)
     ids = np.ascontiguousarray(table.T).astype("<u4")
     for k, (found, check) in enumerate(zip(ids, checks)):
         if zlib.crc32(found.tobytes()) != check:
