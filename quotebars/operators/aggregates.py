@@ -64,14 +64,10 @@ def count_new_rows(batch: DataFrame, stored: DataFrame, keys: list[str] | None =
     A batch row is new when no stored row has the same key; symbols with no
     new rows report 0.  Nothing is written.
     """
-    from quotebars.operators.joins import new_rows
-
     keys = keys or ["SYMBOL", "TIME"]
-    added = new_rows(batch, stored, keys).groupBy("SYMBOL").agg(F.count(F.lit(1)).alias("new_rows"))
-    symbols = batch.select("SYMBOL").distinct()
-    return symbols.join(added, "SYMBOL", "left").select(
-        "SYMBOL", F.coalesce("new_rows", F.lit(0)).cast("bigint").alias("new_rows")
-    )
+    known = stored.select(*keys).distinct().withColumn("_stored", F.lit(True))
+    offered = batch.select(*dict.fromkeys(["SYMBOL", *keys])).join(known, keys, "left")
+    return offered.groupBy("SYMBOL").agg(F.count_if(F.col("_stored").isNull()).alias("new_rows"))
 
 
 def chunk_bounds(rng: TimeRange, interval_days: int) -> list[tuple]:

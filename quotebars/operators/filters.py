@@ -62,10 +62,11 @@ def sort_by_time(df: DataFrame, partitions: int | None = None) -> DataFrame:
     a hot symbol spans several ordered partitions instead of one task, and a
     writer that partitions by ``SYMBOL`` keeps the order inside each file.
     The text ``TIME`` is zero-padded and year-first, so it sorts
-    chronologically.
+    chronologically.  Without ``partitions``, adaptive execution sizes them
+    to the data.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartitionByRange(n, "SYMBOL", "TIME").sortWithinPartitions("SYMBOL", "TIME")
+    count = [partitions] if partitions else []
+    return df.repartitionByRange(*count, "SYMBOL", "TIME").sortWithinPartitions("SYMBOL", "TIME")
 
 
 def union_batches(*dfs: DataFrame) -> DataFrame:

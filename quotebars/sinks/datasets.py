@@ -27,12 +27,11 @@ def dataset_exists(spark: SparkSession, path: str) -> bool:
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     """Replace only the partitions present in ``df``; other partitions stay.
 
-    Uses dynamic partition overwrite.  Rows are hash-partitioned on the
-    partition columns plus the time text's day, so a hot symbol is written by
-    several tasks instead of one.
+    Uses dynamic partition overwrite.  Rows are rebalanced on the partition
+    columns: a small partition becomes one file, and a hot symbol is split
+    over several tasks.
     """
-    spread = partition_cols + (["TIME"] if "TIME" in df.columns else [])
-    keyed = df.repartition(*[F.col(c) if c != "TIME" else F.substring("TIME", 1, 10) for c in spread])
+    keyed = df.hint("rebalance", *[F.col(c) for c in partition_cols])
     (
         keyed.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

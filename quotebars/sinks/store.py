@@ -212,10 +212,10 @@ class SpreadStore:
         stored = stored.join(staged.select("SYMBOL").distinct(), "SYMBOL", "left_semi").distinct()
         new = staged.join(stored, keys, "left_anti")
         # Sorted by time inside each file, so later loads' time bounds skip
-        # row groups when they compare their batch with the store.
-        new.repartition("SYMBOL", F.substring("TIME", 1, 10)).sortWithinPartitions("SYMBOL", "TIME").write.partitionBy(
-            "SYMBOL"
-        ).parquet(f"{self.loads_path}/load={folder}")
+        # row groups when they compare their batch with the store.  Rebalancing
+        # gives a symbol one file, or several where it is large.
+        placed = new.hint("rebalance", F.col("SYMBOL")).sortWithinPartitions("SYMBOL", "TIME")
+        placed.write.partitionBy("SYMBOL").parquet(f"{self.loads_path}/load={folder}")
         return StagedLoad(load_id, attempt, staged, self._counts(folder))
 
     def _counts(self, folder: str) -> DataFrame:
@@ -278,7 +278,7 @@ def compact(source: DataFrame, target: str, keys: list[str] | None = None) -> Da
     source's own location; the write refuses to replace an existing dataset.
     """
     keys = keys or schemas.SPREAD_KEY
-    deduped = dedupe_keys(source, keys)
+    deduped = dedupe_keys(source, keys).hint("rebalance", F.col("SYMBOL"))
     deduped.write.mode("errorifexists").partitionBy("SYMBOL").parquet(target)
     return source.sparkSession.read.schema(schemas.SPREAD_BARS).parquet(target).select(*source.columns)
 
