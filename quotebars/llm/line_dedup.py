@@ -1,10 +1,11 @@
 """Lines that repeat across documents, exactly or nearly, cut down to one each.
 
 Equal lines meet by their hash.  Different ones get a MinHash signature of
-their character shingles; lines that agree on a whole band of it are
-candidates and are compared with the first line of that band's bucket on
-their full shingle sets.  A distributed union-find joins the similar lines,
-and each component keeps its first line.
+their character shingles, and lines that agree on a whole band of it share a
+bucket.  All lines of a bucket meet, those of a large one in blocks of bounded
+size, and every pair that is not connected yet is compared on its full shingle
+sets.  A distributed union-find joins the similar lines, and each component
+keeps its first line.
 """
 
 from __future__ import annotations
@@ -13,16 +14,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
-from quotebars.llm.components import connected_components
+from quotebars.llm.components import connected_components, meeting_blocks
+from quotebars.llm.near_dedup import spanning_links
 from quotebars.llm.tables import MembershipFilter, written
-from quotebars.llm.text import mix, slices
+from quotebars.llm.text import key_runs, mix, slices
 
 #: A shingle is so many bytes of the stripped line, with A-Z in lower case.
 SHINGLE = 8
 #: Two lines of similarity 0.8 agree on at least one band in 98 of 100 cases, of 0.9 almost always.
 BANDS, ROWS = 8, 4
+#: A block of lines that meet holds about so many bytes; a short line counts as ``LEAST_BYTES``, which bounds their number.
+BLOCK_BYTES, LEAST_BYTES = 500_000, 250
 _RANDOM = np.random.Generator(np.random.PCG64(7)).integers(1, 2**32, (2, BANDS * ROWS), dtype=np.uint32) | np.uint32(1)
 
 
@@ -76,49 +81,56 @@ def _all_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, bands = signatures(lines)
         first = np.append(True, np.diff(np.maximum.accumulate(which)) > 0)  # where a line is new in this part
         lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(first) * BANDS).astype(np.int32)), pa.array(bands.view(np.int64).reshape(-1)))
-        rows = pa.array(rows)
+        rows, sizes = pa.array(rows), np.array([len(x) for x in lines], np.int32)
         yield pa.record_batch(
-            [batch.column("doc_id").take(rows), batch.column("print").take(rows), pa.array(numbers, pa.int32()), pa.array(hashes[which]), lists],
-            names=["doc_id", "print", "number", "line", "bands"],
+            [batch.column("doc_id").take(rows), batch.column("print").take(rows), pa.array(numbers, pa.int32()), pa.array(hashes[which]), pa.array(sizes[which]), lists],
+            names=["doc_id", "print", "number", "line", "size", "bands"],
         )
 
 
-def _similar(ones: list[bytes], others: list[bytes], similarity: float) -> list[bool]:
-    """Which lines reach the similarity with their partners, on their full shingle sets."""
-    shingles, bounds = line_shingles(ones + others)
-    sets = [np.unique(shingles[a:b]) for a, b in bounds]
-    out = []
-    for one, other in zip(sets[: len(ones)], sets[len(ones) :]):
-        common = len(np.intersect1d(one, other, assume_unique=True))
-        out.append(common >= similarity * (len(one) + len(other) - common) - 1e-9)
-    return out
+def line_buckets(lines: DataFrame) -> DataFrame:
+    """``(leader, node, size)``: the lines of each bucket of at least two; of buckets with the same lines, one."""
+    bands = lines.select("line", F.explode("bands").alias("band"))
+    shared = written(bands.groupBy("band").agg(F.min("line").alias("first"), F.max("line").alias("last")).where("first < last").select("band"), "line-bands")
+    wanted = MembershipFilter(shared)
+
+    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values, rows = batch.column("bands").flatten(), pc.list_parent_indices(batch.column("bands"))
+            some = pa.array(np.flatnonzero(wanted(values.to_numpy())))
+            rows = rows.take(some)
+            yield pa.record_batch([values.take(some), batch.column("line").take(rows), batch.column("size").take(rows)], names=["leader", "node", "size"])
+
+    found = lines.select("line", "size", "bands").where(F.size("bands") > 0).mapInArrow(repeated, "leader long, node long, size int")
+    members = written(found.join(shared.withColumnRenamed("band", "leader"), "leader", "left_semi").distinct(), "line-buckets")
+    same = (F.count("*"), F.min("node"), F.max("node"), F.bit_xor(F.xxhash64("node")))
+    buckets = members.groupBy("leader").agg(*(x.alias(f"same{k}") for k, x in enumerate(same)))
+    return members.join(buckets.groupBy(*(f"same{k}" for k in range(len(same)))).agg(F.min("leader").alias("leader")).select("leader"), "leader")
 
 
 def similar_lines(docs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """Links (``a``, ``b``) between the hashes of different lines that are similar enough."""
-    bands = lines.select("line", F.explode("bands").alias("band"))
-    buckets = bands.groupBy("band").agg(F.min("line").alias("first"), F.max("line").alias("last")).where("first < last")
-    pairs = written(bands.join(buckets, "band").where("line <> first").select("first", "line").distinct(), "line-pairs")
-    wanted = MembershipFilter(pairs.select("first").union(pairs.select("line")))
+    """Links (``a``, ``b``) between the hashes of different lines that connect all that are similar enough."""
+    members = written(line_buckets(lines).withColumn("size", F.greatest("size", F.lit(LEAST_BYTES))), "line-members")
+    wanted = MembershipFilter(members.select("node"))
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, _, _, found, _ in _distinct_lines(batches):
             hashes = line_hashes(found, *line_shingles(found))
             some = np.flatnonzero(wanted(hashes))
-            yield pa.record_batch([pa.array(hashes[some]), pa.array([found[k] for k in some], pa.binary())], names=["line", "content"])
+            yield pa.record_batch([pa.array(hashes[some]), pa.array([found[k] for k in some], pa.binary())], names=["node", "content"])
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (y for b in batches for x in slices(b, "one") for y in slices(x, "other")):
-            found = _similar(batch.column("one").to_pylist(), batch.column("other").to_pylist(), similarity)
-            yield batch.select(["a", "b"]).filter(pa.array(found, pa.bool_()))
-
-    contents = written(docs.mapInArrow(texts, "line long, content binary").dropDuplicates(["line"]), "line-contents")
-    return (
-        pairs.join(contents.withColumnRenamed("content", "other"), "line")
-        .join(contents.select(F.col("line").alias("first"), F.col("content").alias("one")), "first")
-        .select(F.col("first").alias("a"), F.col("line").alias("b"), "one", "other")
-        .mapInArrow(verify, "a long, b long")
-    )
+        for run in key_runs(batches, "block"):
+            nodes = run.column("node").to_numpy()
+            shingles, bounds = line_shingles(run.column("content").to_pylist())
+            pairs = list(spanning_links([np.unique(shingles[a:b]) for a, b in bounds], run.column("side").to_numpy(), similarity))
+            if pairs:
+                i, j = np.array(pairs).T
+                yield pa.record_batch([pa.array(nodes[i]), pa.array(nodes[j])], names=["a", "b"])
+
+    contents = docs.mapInArrow(texts, "node long, content binary").dropDuplicates(["node"])
+    met = meeting_blocks(members, BLOCK_BYTES).join(contents, "node")
+    return met.repartition("block").sortWithinPartitions("block", "side").mapInArrow(verify, "a long, b long")
 
 
 def dedupe_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -133,7 +145,7 @@ def dedupe_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """
     key = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", "text", F.md5("text").alias("print"))
-    lines = written(texts.mapInArrow(_all_lines, f"doc_id {key}, print string, number int, line long, bands array<long>"), "lines")
+    lines = written(texts.mapInArrow(_all_lines, f"doc_id {key}, print string, number int, line long, size int, bands array<long>"), "lines")
     joined = connected_components(similar_lines(texts, lines, similarity))
     group = F.coalesce("component", "line")
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "print", "number")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
@@ -82,6 +83,16 @@ def test_line_dedup_keeps_one_line_of_each_group(spark, odd_docs):
     assert blank == {4: None, 5: "", 6: " \n\t "}
 
 
+def test_near_copies_meet_when_the_first_line_of_their_bucket_is_unlike_both(spark):
+    rng = random.Random(5)
+    made_up = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=n)).replace("  ", "xy")
+    shared = made_up(240)  # boilerplate that all lines carry, too little to make them similar
+    own = [(made_up(20), made_up(20), made_up(20)) for _ in range(200)]
+    docs = [(1000 * k + n, shared + mark.join(x)) for n, x in enumerate(own) for k, mark in enumerate("-+")]
+    found = dedupe_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in found if r.n_removed} == set(range(1000, 1200))
+
+
 def test_quality_statistics_match_brute_force(spark, odd_docs):
     texts = [r.text or "" for r in odd_docs.collect()]
     want = []
