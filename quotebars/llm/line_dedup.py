@@ -22,22 +22,25 @@ from quotebars.llm.near_dedup import spanning_links
 from quotebars.llm.tables import MembershipFilter, written
 from quotebars.llm.text import key_runs, mix, slices
 
-#: A shingle is so many bytes of the stripped line, with A-Z in lower case.
+#: Lines are compared on shingles of so many bytes of the stripped line, with A-Z in lower case: a changed character costs four.
+COMPARED = 4
+#: Signatures take longer shingles, which unlike lines rarely share.
 SHINGLE = 8
-#: Two lines of similarity 0.8 agree on at least one band in 98 of 100 cases, of 0.9 almost always.
-BANDS, ROWS = 8, 4
+#: An edit costs about twice as many long shingles as short ones, so lines of similarity 0.8 share about 0.62 of the long ones.
+#: Such lines agree on at least one band in 98 of 100 cases, those of similarity 0.9 almost always.
+BANDS, ROWS = 16, 3
 #: A block of lines that meet holds about so many bytes; a short line counts as ``LEAST_BYTES``, which bounds their number.
 BLOCK_BYTES, LEAST_BYTES = 500_000, 250
 _RANDOM = np.random.Generator(np.random.PCG64(7)).integers(1, 2**32, (2, BANDS * ROWS), dtype=np.uint32) | np.uint32(1)
 
 
-def line_shingles(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the shingles of all lines, and where each line's begin and end (two numbers a line)."""
-    data = np.frombuffer((bytes(SHINGLE)).join(lines) + bytes(2 * SHINGLE), np.uint8)
+def line_shingles(lines: list[bytes], width: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the shingles of 4 or 8 bytes of all lines, and where each line's begin and end (two numbers a line)."""
+    data = np.frombuffer((bytes(width)).join(lines) + bytes(2 * width), np.uint8)
     lengths = np.array([len(x) for x in lines], np.int64)
-    starts = np.append(0, np.cumsum(lengths + SHINGLE)[:-1])
-    words = np.ndarray((len(data) - SHINGLE + 1,), "<u8", data, strides=(1,)).astype(np.uint64)
-    return mix(words + np.uint64(1)), np.stack([starts, starts + np.maximum(lengths - SHINGLE + 1, 1)], 1)
+    starts = np.append(0, np.cumsum(lengths + width)[:-1])
+    words = np.ndarray((len(data) - width + 1,), f"<u{width}", data, strides=(1,)).astype(np.uint64)
+    return mix(words + np.uint64(1)), np.stack([starts, starts + np.maximum(lengths - width + 1, 1)], 1)
 
 
 def line_hashes(lines: list[bytes], shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -122,7 +125,7 @@ def similar_lines(docs: DataFrame, lines: DataFrame, similarity: float) -> DataF
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in key_runs(batches, "block"):
             nodes = run.column("node").to_numpy()
-            shingles, bounds = line_shingles(run.column("content").to_pylist())
+            shingles, bounds = line_shingles(run.column("content").to_pylist(), COMPARED)
             pairs = list(spanning_links([np.unique(shingles[a:b]) for a, b in bounds], run.column("side").to_numpy(), similarity))
             if pairs:
                 i, j = np.array(pairs).T
@@ -137,11 +140,12 @@ def dedupe_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``docs`` (``doc_id``, ``text`` and any others) without repeated lines, plus ``n_lines`` and ``n_removed``.
 
     Lines are compared without the white space around them and with A-Z in
-    lower case.  Of each group of equal or similar lines, linked over others if
-    need be, the one in the smallest ``doc_id`` stays, there the first; blank
-    lines stay.  Rows equal in ``doc_id`` and text count as one row, and a row
-    without an id comes last.  A null text stays null.  ``n_lines`` counts the
-    lines that are not blank.
+    lower case, by the Jaccard similarity of their sets of 4-byte shingles.  Of
+    each group of equal or similar lines, linked over others if need be, the
+    one in the smallest ``doc_id`` stays, there the first; blank lines stay.
+    Rows equal in ``doc_id`` and text count as one row, and a row without an id
+    comes last.  A null text stays null.  ``n_lines`` counts the lines that are
+    not blank.
     """
     key = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", "text", F.md5("text").alias("print"))

@@ -93,6 +93,12 @@ def test_near_copies_meet_when_the_first_line_of_their_bucket_is_unlike_both(spa
     assert {r.doc_id for r in found if r.n_removed} == set(range(1000, 1200))
 
 
+def test_short_lines_that_differ_in_one_character_are_similar(spark):
+    lines = ["Copyright 2023 Example Corp. All rights reserved.", "Copyright 2024 Example Corp. All rights reserved.", "Copyright of the photographs is reserved by others."]
+    found = dedupe_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.n_removed for r in found} == {0: 0, 1: 1, 2: 0}
+
+
 def test_quality_statistics_match_brute_force(spark, odd_docs):
     texts = [r.text or "" for r in odd_docs.collect()]
     want = []
