@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from quotebars.llm.language import fit, fit_language_model, identify_language
-from quotebars.llm.licenses import scan_licenses
+from quotebars.llm.licenses import NOTICES, Templates, scan_licenses
 from quotebars.llm.packing import packed_documents, packing_plan
 from quotebars.llm.range_coder import decode, encode
 from quotebars.llm.token_store import read_token_ids, write_token_ids
@@ -87,3 +87,15 @@ def test_licences(spark):
     assert [(x.license, x.first_line, x.last_line) for x in found[0]] == [("MIT", 1, 1)]
     assert [(x.license, x.first_line, x.last_line) for x in found[1]] == [("Apache-2.0", 0, 2)]
     assert found[2] == found[3] == found[4] == []
+
+
+def test_licences_inside_other_text():
+    templates = Templates(NOTICES, 0.8)
+    gnu = "it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
+    texts = {
+        "Apache-2.0": "We hope you like it. Licensed under the Apache License, Version 2.0. " + "Other words follow here. " * 500,
+        "GPL-3.0": f"A tool for birds. This program is free software: you can redistribute it and/or modify {gnu} It sings.",
+        "MIT": "Some words before. " + NOTICES["MIT"][-1] + " Some words after.",
+        "GPL-2.0": "Some words before. " + max(NOTICES["GPL-2.0"], key=len),
+    }
+    assert {name: {x[2] for x in templates.passages(text)} for name, text in texts.items()} == {name: {name} for name in texts}
