@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from quotebars.llm.components import connected_components, meeting_blocks
-from quotebars.llm.near_dedup import spanning_links
+from quotebars.llm.near_dedup import shared_values, spanning_links
 from quotebars.llm.tables import MembershipFilter, written
 from quotebars.llm.text import key_runs, mix, slices
 
@@ -126,7 +126,14 @@ def similar_lines(docs: DataFrame, lines: DataFrame, similarity: float) -> DataF
         for run in key_runs(batches, "block"):
             nodes = run.column("node").to_numpy()
             shingles, bounds = line_shingles(run.column("content").to_pylist(), COMPARED)
-            pairs = list(spanning_links([np.unique(shingles[a:b]) for a, b in bounds], run.column("side").to_numpy(), similarity))
+            sets, sides = [np.unique(shingles[a:b]) for a, b in bounds], run.column("side").to_numpy()
+            # lines like the first need no look at each other, so a large group of near copies costs little
+            common, sizes = shared_values(sets[0], sets), np.array([len(s) for s in sets])
+            alike = (100 * common >= round(similarity * 100) * (sizes[0] + sizes - common)) & ((sides[0] == 0) | (np.arange(len(sets)) == 0))
+            order, linked = np.argsort(~alike, kind="stable"), int(alike.sum())
+            nodes = nodes[order]
+            pairs = [(0, k) for k in range(1, linked)]
+            pairs += spanning_links([sets[k] for k in order], sides[order], similarity, linked)
             if pairs:
                 i, j = np.array(pairs).T
                 yield pa.record_batch([pa.array(nodes[i]), pa.array(nodes[j])], names=["a", "b"])

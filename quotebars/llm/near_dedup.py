@@ -94,7 +94,7 @@ def neighbourhoods(classes: DataFrame) -> DataFrame:
     return rare.join(leaders, "value").select("leader", "node", F.col("n_shingles").alias("size")).distinct()
 
 
-def _shared(one: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+def shared_values(one: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
     """How many values of the sorted set ``one`` each of ``others`` holds."""
     values = np.concatenate(others)
     at = np.searchsorted(one, values)
@@ -102,8 +102,11 @@ def _shared(one: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
     return np.add.reduceat(hit, np.cumsum([0, *(len(x) for x in others[:-1])]), dtype=np.int64)
 
 
-def spanning_links(sets: list[np.ndarray], sides: np.ndarray, similarity: float) -> Iterator[tuple[int, int]]:
-    """Links that connect what the pairs of similar ``sets`` connect; pairs within side 1 are left out."""
+def spanning_links(sets: list[np.ndarray], sides: np.ndarray, similarity: float, linked: int = 1) -> Iterator[tuple[int, int]]:
+    """Links that connect what the pairs of similar ``sets`` connect; pairs within side 1 are left out.
+
+    The first ``linked`` sets are connected already.
+    """
     percent, n = round(similarity * 100), len(sets)
     sizes = np.array([len(s) for s in sets])
     kept = [np.sort(mix(s + np.uint64(1)))[:SKETCH] for s in sets]
@@ -116,7 +119,8 @@ def spanning_links(sets: list[np.ndarray], sides: np.ndarray, similarity: float)
     order = np.argsort(values, kind="stable")
     values, owners = values[order], owners[order]
     component = np.arange(n)
-    for i in range(1, n):
+    component[:linked] = 0
+    for i in range(linked, n):
         low, high = np.searchsorted(values, kept[i], "left"), np.searchsorted(values, kept[i], "right")
         spans = high - low
         at = np.repeat(low - np.append(0, np.cumsum(spans)[:-1]), spans) + np.arange(spans.sum())
@@ -131,7 +135,7 @@ def spanning_links(sets: list[np.ndarray], sides: np.ndarray, similarity: float)
         near, chunk = near[best][(estimate >= similarity - slack - 1e-9)[best]], 1
         while len(near):
             some, near = near[:chunk], near[chunk:]
-            common = _shared(sets[i], [sets[j] for j in some])
+            common = shared_values(sets[i], [sets[j] for j in some])
             for j in some[100 * common >= percent * (sizes[some] + sizes[i] - common)].tolist():
                 if component[i] != component[j]:
                     component[component == component[j]] = component[i]
