@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from quotebars.config import work_dir
 from quotebars.llm.decontaminate import benchmark_overlap, contaminated
+from quotebars.llm.filter_audit import TEXT_FILTERS, audit_filters, tally_text_filters
 from quotebars.llm.language import fit_language_model, identify_language
 from quotebars.llm.licenses import scan_licenses
 from quotebars.llm.line_dedup import dedupe_lines
@@ -20,6 +21,7 @@ from quotebars.llm.packing import packed_documents
 from quotebars.llm.quality import judge_quality
 from quotebars.llm.repeats import remove_repeats
 from quotebars.llm.token_store import read_token_ids, write_token_ids
+from quotebars.llm.toxicity import fit_toxicity_model, score_toxicity
 from quotebars.llm.url_filter import judge_urls
 
 TOKENIZER = "word_bpe_49k.json"
@@ -98,3 +100,18 @@ def run_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 def run_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The place of each document in training sequences of 4096 tokens."""
     return packed_documents(_table(spark, sf_dir, "documents"), tokenizer_path())
+
+
+def run_filter_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each of five text filters removes at each step of every order, by language."""
+    tally = tally_text_filters(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels"))
+    return audit_filters(tally, "".join(TEXT_FILTERS), {"good_lost": "good", "toxic_lost": "toxic"})
+
+
+def run_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How toxic each document is, learned from the labels of four fifths of them; ``held_out`` marks the rest."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = _table(spark, sf_dir, "documents")
+    network = fit_toxicity_model(docs, _table(spark, sf_dir, "labels").where(~held_out))
+    scored = score_toxicity(docs, network)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
