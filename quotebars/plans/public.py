@@ -23,13 +23,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotebars import schemas
 from quotebars.config import FIRST_QUARTER_2024, TimeRange, utc_session
 from quotebars.functions import floor_minute, resolve_spread, resolve_tick_volume
 from quotebars.operators.aggregates import tick_minute_stats
 from quotebars.operators.dedupe import keep_last
 from quotebars.operators.filters import in_months_ms, to_spread_bars
 from quotebars.operators.joins import choose_tick_feed, join_one_to_one
-from quotebars.sources.feeds import FeedTables, normalize_bars, normalize_ticks, readable_backup_ticks
+from quotebars.sources.feeds import FeedTables, normalize_bars, normalize_ticks, read_text_feed, readable_backup_ticks
 
 
 @dataclass(frozen=True)
@@ -50,6 +51,16 @@ class PublicFeeds:
             tables.backup_ticks(),
         )
 
+    @classmethod
+    def from_text(cls, tables: FeedTables, bars: str, ticks: str, options: dict[str, str] | None = None) -> "PublicFeeds":
+        """Bars and primary ticks from delimited text at the given paths, the rest from ``tables``."""
+        return cls(
+            tables.instruments(),
+            read_text_feed(tables.spark, bars, schemas.QUOTE_BARS_TEXT, options),
+            read_text_feed(tables.spark, ticks, schemas.QUOTE_TICKS_RAW, options),
+            tables.backup_ticks(),
+        )
+
     @cached_property
     def backup_clean(self) -> DataFrame:
         """Readable backup ticks; unreadable times are set aside by the reader."""

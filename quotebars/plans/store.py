@@ -22,6 +22,7 @@ from quotebars.operators.filters import union_batches
 from quotebars.operators.joins import new_rows
 from quotebars.plans.public import PublicFeeds, public_spread_bars
 from quotebars.plans.terminal import terminal_spread_bars_from_tables
+from quotebars.sinks.corrections import CorrectedStore
 from quotebars.sinks.datasets import append_rows, overwrite_partitions, overwrite_symbols, snapshot_table, write_if_absent
 from quotebars.sinks.store import SpreadStore, compact, export_sorted, refresh_export
 from quotebars.sources.feeds import FeedTables
@@ -117,6 +118,14 @@ def run_incremental_spread_load(spark: SparkSession, root: str, rng: TimeRange =
     return incremental_spread_load(store, _batch(t, rng), f"{work}/export")
 
 
+def run_store_correction_merge(spark: SparkSession, root: str, rng: TimeRange = FIRST_QUARTER_2024) -> DataFrame:
+    """The stored bars after those the public job now computes have taken the place of their old versions."""
+    t = _tables(spark, root)
+    store = CorrectedStore(spark, f"{work_dir(spark, 'corrections')}/store", base=t.spread_store())
+    store.merge(_batch(t, rng))
+    return store.read()
+
+
 def monthly_backfill(store: SpreadStore, tables: FeedTables, runs: list[TimeRange]) -> DataFrame:
     """Successive insert-only loads, strictly in order; new rows per run and symbol."""
     results = None
@@ -289,6 +298,12 @@ FROM psb p JOIN spread_store s ON s.SYMBOL = p.SYMBOL AND s."TIME" = p."TIME"
 GROUP BY 1, 2
 """
 
+STORE_CORRECTION_MERGE_SQL = """
+SELECT * FROM psb UNION ALL
+SELECT SYMBOL, "TIME", OPEN, HIGH, LOW, CLOSE, TICK_VOLUME, SPREAD FROM spread_store s
+WHERE NOT EXISTS (SELECT 1 FROM psb p WHERE s.SYMBOL = p.SYMBOL AND s."TIME" = p."TIME")
+"""
+
 UNION_SPREAD_BATCHES_SQL = """
 SELECT SYMBOL, "TIME", OPEN, HIGH, LOW, CLOSE, TICK_VOLUME, SPREAD FROM spread_store
 UNION ALL SELECT * FROM psb
@@ -351,6 +366,7 @@ def oracle_statements() -> dict[str, str]:
         "new_row_counts": psb(NEW_ROW_COUNTS_SQL),
         "incremental_spread_load": psb(NEW_ROW_COUNTS_SQL),
         "store_batch_conflicts": psb(STORE_BATCH_CONFLICTS_SQL),
+        "store_correction_merge": psb(STORE_CORRECTION_MERGE_SQL),
         "union_spread_batches": psb(UNION_SPREAD_BATCHES_SQL),
         "compact_spread_store": COMPACT_SPREAD_STORE_SQL,
         "export_sorted_history": STORED_ROWS_SQL,

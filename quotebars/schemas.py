@@ -39,6 +39,9 @@ QUOTE_BARS_RAW = _schema(
     ("vol", LongType()),
 )
 
+# Delimited bars, whose volumes may be malformed.
+QUOTE_BARS_TEXT = StructType([StructField(f.name, StringType()) if f.name == "vol" else f for f in QUOTE_BARS_RAW.fields])
+
 QUOTE_TICKS_RAW = _schema(
     ("seq", LongType()),
     ("symbol", StringType()),
@@ -149,3 +152,26 @@ SPREAD_COLUMNS = [f.name for f in SPREAD_BARS.fields]
 SPREAD_KEY = ["SYMBOL", "TIME"]
 
 NEW_ROW_COUNTS = _schema(("SYMBOL", StringType()), ("new_rows", LongType()))
+
+# ---- rows that later ticks are merged into ------------------------------------
+
+_QUOTE = _schema(("at", LongType()), ("seq", LongType()), ("bid", DoubleType()))
+
+PARTIAL_BARS = _schema(
+    ("symbol", StringType()),
+    ("day", StringType()),
+    ("minute", TimestampType()),
+    ("first", _QUOTE),
+    ("last", _QUOTE),
+    ("high", DoubleType()),
+    ("low", DoubleType()),
+    ("bid_sum", DoubleType()),
+    ("bids", LongType()),
+    ("ask_sum", DoubleType()),
+    ("asks", LongType()),
+    ("ticks", LongType()),
+)
+
+QUOTED_SPELLS = _schema(
+    ("symbol", StringType()), ("day", StringType()), ("first", LongType()), ("last", LongType()), ("ticks", LongType())
+)

@@ -1,5 +1,6 @@
 """Sinks: Parquet datasets, named tables and the insert-only spread store."""
 
+from quotebars.sinks.corrections import CorrectedStore
 from quotebars.sinks.datasets import (
     append_rows,
     dataset_exists,
@@ -9,10 +10,13 @@ from quotebars.sinks.datasets import (
     snapshot_table,
     write_if_absent,
 )
+from quotebars.sinks.folders import FolderSet
 from quotebars.sinks.store import DuplicateBatchKeys, SpreadStore, StagedLoad, compact, export_sorted, refresh_export
 
 __all__ = [
+    "CorrectedStore",
     "DuplicateBatchKeys",
+    "FolderSet",
     "SpreadStore",
     "StagedLoad",
     "append_rows",

@@ -16,6 +16,7 @@ from quotebars.sources.feeds import (
     read_spread_store,
     read_terminal_bars,
     read_terminal_ticks,
+    read_text_feed,
     readable_backup_ticks,
     split_backup_ticks,
 )
@@ -38,6 +39,7 @@ __all__ = [
     "read_spread_store",
     "read_terminal_bars",
     "read_terminal_ticks",
+    "read_text_feed",
     "readable_backup_ticks",
     "split_backup_ticks",
     "validate_instruments",

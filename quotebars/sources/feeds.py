@@ -74,6 +74,15 @@ def read_feed(
     return reader.load(path)
 
 
+def read_text_feed(spark: SparkSession, path: str, schema: StructType, options: dict[str, str] | None = None) -> DataFrame:
+    """Scan delimited text with a declared schema and a header that names the same columns in the same order.
+
+    An empty field is NULL, and quotes inside a quoted field are doubled.  A
+    column that may hold malformed numbers is declared as text.
+    """
+    return read_feed(spark, path, schema, "csv", {"header": "true", "enforceSchema": "false", "escape": '"', **(options or {})})
+
+
 def read_dataset(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
     """Read a stored Parquet dataset back, columns in the declared order.
 
