@@ -5,6 +5,7 @@ and products keep these column orders.
 """
 
 from pyspark.sql.types import (
+    BinaryType,
     DoubleType,
     IntegerType,
     LongType,
@@ -175,3 +176,15 @@ PARTIAL_BARS = _schema(
 QUOTED_SPELLS = _schema(
     ("symbol", StringType()), ("day", StringType()), ("first", LongType()), ("last", LongType()), ("ticks", LongType())
 )
+
+SPREAD_SKETCHES = _schema(("symbol", StringType()), ("day", StringType()), ("sketch", BinaryType()))
+
+DAILY_SUMMARY = _schema(
+    ("SYMBOL", StringType()),
+    ("day", StringType()),
+    ("bars", LongType()),
+    ("mean_spread", DoubleType()),
+    ("max_spread", DoubleType()),
+    ("tick_volume", LongType()),
+    ("last_load", IntegerType()),
+)

@@ -124,6 +124,10 @@ class SpreadStore:
         paths = [f"{self.loads_path}/load={f}" for f in folders]
         return self.spark.read.schema(LOAD_ROWS_SCHEMA).option("basePath", self.loads_path).parquet(*paths)
 
+    def load_rows(self, load_id: str) -> DataFrame:
+        """The rows that a committed load added."""
+        return self._load_rows([self.committed()[load_id]]).select(*schemas.SPREAD_COLUMNS)
+
     def load_symbols(self, load_ids: list[str], committed: dict[str, str] | None = None) -> DataFrame:
         """Distinct symbols that the given committed loads added rows for."""
         committed = self.committed() if committed is None else committed
