@@ -18,9 +18,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from quotebars.llm.components import connected_components, meeting_blocks
-from quotebars.llm.near_dedup import shared_values, spanning_links
-from quotebars.llm.tables import MembershipFilter, written
-from quotebars.llm.text import key_runs, mix, slices
+from quotebars.llm.near_dedup import spanning_links
+from quotebars.llm.tables import MembershipFilter, unused, written
+from quotebars.llm.text import mix, slices
 
 #: Lines are compared on shingles of so many bytes of the stripped line, with A-Z in lower case: a changed character costs four.
 COMPARED = 4
@@ -31,6 +31,8 @@ SHINGLE = 8
 BANDS, ROWS = 16, 3
 #: A block of lines that meet holds about so many bytes; a short line counts as ``LEAST_BYTES``, which bounds their number.
 BLOCK_BYTES, LEAST_BYTES = 500_000, 250
+#: All lines of a block of so many are compared in one go, together with other blocks.
+SMALL = 32
 _RANDOM = np.random.Generator(np.random.PCG64(7)).integers(1, 2**32, (2, BANDS * ROWS), dtype=np.uint32) | np.uint32(1)
 
 
@@ -55,8 +57,11 @@ def signatures(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     shingles, bounds = line_shingles(lines)
     small, cuts = (shingles >> np.uint64(32)).astype(np.uint32), bounds.reshape(-1)
     bands = np.zeros((len(lines), BANDS), np.uint64)
+    hashed = np.empty_like(small)
     for k, (a, b) in enumerate(_RANDOM.T):
-        least = np.minimum.reduceat(small * a + b, cuts)[::2]
+        np.multiply(small, a, out=hashed)
+        hashed += b
+        least = np.minimum.reduceat(hashed, cuts)[::2]
         bands[:, k // ROWS] = mix(bands[:, k // ROWS] + least + np.uint64(k + 1))
     return line_hashes(lines, shingles, bounds), bands
 
@@ -111,6 +116,92 @@ def line_buckets(lines: DataFrame) -> DataFrame:
     return members.join(buckets.groupBy(*(f"same{k}" for k in range(len(same)))).agg(F.min("leader").alias("leader")).select("leader"), "leader")
 
 
+def whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Tables of whole blocks from batches that are sorted by ``block``."""
+    held: list[pa.RecordBatch] = []
+    for batch in (b for b in batches if b.num_rows):
+        blocks = batch.column("block").to_numpy()
+        last = int(np.argmax(blocks == blocks[-1]))
+        if held and (last or held[-1].column("block")[0].as_py() != blocks[0]):
+            yield pa.Table.from_batches([*held, batch.slice(0, last)])
+            held = []
+        elif last:
+            yield pa.Table.from_batches([batch.slice(0, last)])
+        held.append(batch.slice(last))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+class LineSets:
+    """The sets of 4-byte shingles of some lines, sorted by line and shingle."""
+
+    def __init__(self, lines: list[bytes]) -> None:
+        data = np.frombuffer(b"".join(x.ljust(COMPARED, b"\0") for x in lines) + bytes(COMPARED), np.uint8)
+        lengths = np.maximum([len(x) for x in lines], COMPARED)
+        words = np.ndarray((len(data) - COMPARED + 1,), "<u4", data, strides=(1,))
+        counts = lengths - COMPARED + 1
+        rows = np.repeat(np.arange(len(lines)), counts)
+        at = np.arange(len(rows)) + rows * (COMPARED - 1)
+        keys = np.sort(rows.astype(np.uint64) << np.uint64(32) | words[at])  # several times as fast as numpy's unique
+        self.keys = keys[np.append(True, keys[1:] != keys[:-1])] if len(keys) else keys
+        self.sizes = np.bincount((self.keys >> np.uint64(32)).astype(np.int64), minlength=len(lines))
+        self.ends = np.cumsum(self.sizes)
+
+    def __getitem__(self, row: int) -> np.ndarray:
+        return self.keys[self.ends[row] - self.sizes[row] : self.ends[row]] & np.uint64(2**32 - 1)
+
+    def alike(self, i: np.ndarray, j: np.ndarray, percent: int) -> np.ndarray:
+        """Whether lines ``i`` and ``j`` are similar enough, pair by pair."""
+        few, many = np.minimum(self.sizes[i], self.sizes[j]), np.maximum(self.sizes[i], self.sizes[j])
+        out = 100 * few >= percent * many  # no other pair can be
+        i, j = i[out], j[out]
+        if len(i):
+            sizes = self.sizes[j]
+            starts = np.cumsum(sizes) - sizes
+            own = self.keys[np.arange(int(sizes.sum())) + np.repeat(self.ends[j] - sizes - starts, sizes)]
+            wanted = np.repeat(i.astype(np.uint64) << np.uint64(32), sizes) | own & np.uint64(2**32 - 1)
+            found = self.keys[np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)] == wanted
+            common = np.add.reduceat(found, starts, dtype=np.int64)
+            out[out] = 100 * common >= percent * (self.sizes[i] + sizes - common)
+        return out
+
+
+def similar_in_blocks(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
+    """Links (``a``, ``b``) that connect all similar lines which meet in a block; batches are sorted by ``block`` and ``side``."""
+    percent = round(similarity * 100)
+    for table in whole_blocks(batches):
+        nodes, sides, blocks = (table.column(c).to_numpy() for c in ("node", "side", "block"))
+        sets = LineSets(table.column("content").to_pylist())
+        rows = np.arange(len(nodes))
+        firsts = np.flatnonzero(np.append(True, blocks[1:] != blocks[:-1]))
+        sizes = np.diff(np.append(firsts, len(nodes)))
+        first, size = np.repeat(firsts, sizes), np.repeat(sizes, sizes)
+        # lines like the first need no look at each other, so a large group of near copies costs little
+        others = rows[rows != first]
+        near = np.zeros(len(nodes), bool)
+        near[others] = sets.alike(first[others], others, percent)
+        near[sides[first] == 1] = False
+        found = [(first[near], rows[near])]
+        for gap in range(1, SMALL - 1):
+            i = rows[: max(0, len(rows) - gap)]
+            i = i[(first[i] == first[i + gap]) & (size[i] <= SMALL) & (i > first[i]) & ~(near[i] & near[i + gap]) & (sides[i] == 0)]
+            if not len(i):
+                continue
+            i = i[sets.alike(i, i + gap, percent)]
+            found.append((i, i + gap))
+        for start, n in zip(firsts[sizes > SMALL].tolist(), sizes[sizes > SMALL].tolist()):
+            own = np.arange(start, start + n)
+            joined = near[own]
+            joined[0] = True
+            own = own[np.argsort(~joined, kind="stable")]
+            pairs = list(spanning_links([sets[k] for k in own], sides[own], similarity, int(joined.sum())))
+            if pairs:
+                i, j = np.array(pairs).T
+                found.append((own[i], own[j]))
+        i, j = (np.concatenate(x) for x in zip(*found))
+        yield pa.record_batch([pa.array(nodes[i]), pa.array(nodes[j])], names=["a", "b"])
+
+
 def similar_lines(docs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     """Links (``a``, ``b``) between the hashes of different lines that connect all that are similar enough."""
     members = written(line_buckets(lines).withColumn("size", F.greatest("size", F.lit(LEAST_BYTES))), "line-members")
@@ -122,25 +213,9 @@ def similar_lines(docs: DataFrame, lines: DataFrame, similarity: float) -> DataF
             some = np.flatnonzero(wanted(hashes))
             yield pa.record_batch([pa.array(hashes[some]), pa.array([found[k] for k in some], pa.binary())], names=["node", "content"])
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run in key_runs(batches, "block"):
-            nodes = run.column("node").to_numpy()
-            shingles, bounds = line_shingles(run.column("content").to_pylist(), COMPARED)
-            sets, sides = [np.unique(shingles[a:b]) for a, b in bounds], run.column("side").to_numpy()
-            # lines like the first need no look at each other, so a large group of near copies costs little
-            common, sizes = shared_values(sets[0], sets), np.array([len(s) for s in sets])
-            alike = (100 * common >= round(similarity * 100) * (sizes[0] + sizes - common)) & ((sides[0] == 0) | (np.arange(len(sets)) == 0))
-            order, linked = np.argsort(~alike, kind="stable"), int(alike.sum())
-            nodes = nodes[order]
-            pairs = [(0, k) for k in range(1, linked)]
-            pairs += spanning_links([sets[k] for k in order], sides[order], similarity, linked)
-            if pairs:
-                i, j = np.array(pairs).T
-                yield pa.record_batch([pa.array(nodes[i]), pa.array(nodes[j])], names=["a", "b"])
-
     contents = docs.mapInArrow(texts, "node long, content binary").dropDuplicates(["node"])
     met = meeting_blocks(members, BLOCK_BYTES).join(contents, "node")
-    return met.repartition("block").sortWithinPartitions("block", "side").mapInArrow(verify, "a long, b long")
+    return met.repartition("block").sortWithinPartitions("block", "side").mapInArrow(lambda batches: similar_in_blocks(batches, similarity), "a long, b long")
 
 
 def dedupe_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -164,18 +239,18 @@ def dedupe_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     classes = written(firsts.join(joined.withColumnRenamed("node", "line"), "line", "left").select("line", group.alias("group"), "place"), "line-groups")
     keepers = classes.groupBy("group").agg(F.min("place").alias("keeper"))
     kept = keepers.select(F.col("keeper.doc_id").alias("doc_id"), F.col("keeper.print").alias("print"), F.col("keeper.number").alias("number"))
-    kept = kept.groupBy("doc_id", "print").agg(F.collect_list("number").alias("_kept"))
+    kept = kept.groupBy("doc_id", "print").agg(F.collect_list("number").alias("numbers"))
 
     same = (F.md5(docs["text"]) == kept["print"]) & docs["doc_id"].eqNullSafe(kept["doc_id"])
-    pieces = F.split("text", "\n", -1)
+    lines, stays, kept_numbers = (unused(docs, name) for name in ("lines", "stays", "kept_numbers"))
     is_blank = lambda x: ~x.rlike(r"[^ \t-\r]")
-    out = docs.join(kept, same, "left").select(*(docs[c] for c in docs.columns), "_kept").withColumn("_lines", pieces)
-    stays = F.filter("_lines", lambda x, i: is_blank(x) | F.array_contains(F.coalesce("_kept", F.array().cast("array<int>")), i))
-    n_lines = F.size(F.filter("_lines", lambda x: ~is_blank(x)))
-    out = out.withColumn("_stays", stays)
+    out = docs.join(kept, same, "left").select(*(docs[c] for c in docs.columns), F.split(docs["text"], "\n", -1).alias(lines), kept["numbers"].alias(kept_numbers))
+    numbers = F.coalesce(F.col(kept_numbers), F.array().cast("array<int>"))
+    out = out.withColumn(stays, F.filter(lines, lambda x, i: is_blank(x) | F.array_contains(numbers, i)))
+    n_lines = F.size(F.filter(lines, lambda x: ~is_blank(x)))
     return out.select(
         *(c for c in docs.columns if c not in ("text", "n_lines", "n_removed")),
-        F.array_join("_stays", "\n").alias("text"),
+        F.array_join(stays, "\n").alias("text"),
         F.when(F.col("text").isNull(), 0).otherwise(n_lines).cast("long").alias("n_lines"),
-        F.when(F.col("text").isNull(), 0).otherwise(F.size("_lines") - F.size("_stays")).cast("long").alias("n_removed"),
+        F.when(F.col("text").isNull(), 0).otherwise(F.size(lines) - F.size(stays)).cast("long").alias("n_removed"),
     )

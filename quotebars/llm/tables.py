@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from quotebars.config import work_dir
 
@@ -20,6 +20,22 @@ def written(frame: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def unused(frame: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``frame`` has it."""
+    taken = {c.lower() for c in frame.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def small_batches(spark: SparkSession, most_bytes: str = "8m") -> None:
+    """Hand texts to Python in batches of at most ``most_bytes``, so that tasks with whole documents stay small.
+
+    It sets ``spark.sql.execution.arrow.maxBytesPerBatch`` of the session, which plans read when they run.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", most_bytes)
+
+
 #: Places of a membership filter: 16 MB, whatever the input.
 FILTER_BITS = 27
 
