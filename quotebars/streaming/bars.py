@@ -92,6 +92,12 @@ def stream_load_id(name: str, run: str, batch_id: int) -> str:
     return f"{name}-{run}-{batch_id:012d}"
 
 
+def _load_run(spark: SparkSession, checkpoint: str) -> str:
+    """The id that a store load keeps beside its checkpoint; made on the first start."""
+    own = spark.range(1).select(F.lit(uuid.uuid4().hex[:12]).alias("run"))
+    return write_if_absent(own, f"{checkpoint.rstrip('/')}/load-run").first()["run"]
+
+
 def start_store_append(
     spark: SparkSession,
     source: str,
@@ -106,8 +112,7 @@ def start_store_append(
     known again, while another stream, or a fresh checkpoint, under the same
     name loads its own rows.
     """
-    own = spark.range(1).select(F.lit(uuid.uuid4().hex[:12]).alias("run"))
-    run = write_if_absent(own, f"{checkpoint.rstrip('/')}/load-run").first()["run"]
+    run = _load_run(spark, checkpoint)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         store.insert_new(batch, load_id=stream_load_id(name, run, batch_id))
@@ -120,10 +125,10 @@ def start_store_append(
     )
 
 
-def stream_new_row_counts(store: SpreadStore, name: str = "stream") -> DataFrame:
-    """Per micro-batch and symbol of a stream load: rows it added (0 included)."""
+def stream_new_row_counts(store: SpreadStore, checkpoint: str, name: str = "stream") -> DataFrame:
+    """Per micro-batch and symbol of the stream with this name and checkpoint: rows it added (0 included)."""
     spark = store.spark
-    prefix = f"{name}-"
+    prefix = f"{name}-{_load_run(spark, checkpoint)}-"
     parts = []
     for load_id in store.committed_loads():
         if load_id.startswith(prefix):

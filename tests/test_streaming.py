@@ -87,8 +87,12 @@ def test_store_append_writes_each_key_once(spark, paths):
     land(spark, [row, ("A", "2024.01.01 00:01:00", 2.0, 2.0, 2.0, 2.0, 2, 0.2)], schemas.SPREAD_BARS, paths.source)
     drain(bar_jobs.start_store_append(spark, paths.source, store, paths.checkpoint, "t"))
     assert store.read().count() == 2
-    counts = sorted((r.batch_id, r.new_rows) for r in bar_jobs.stream_new_row_counts(store, "t").collect())
+    counts = sorted((r.batch_id, r.new_rows) for r in bar_jobs.stream_new_row_counts(store, paths.checkpoint, "t").collect())
     assert counts == [(0, 1), (1, 1)]
+    # a stream of a longer name and a fresh checkpoint of the same name count for themselves
+    drain(bar_jobs.start_store_append(spark, paths.source, store, f"{paths.checkpoint}-eu", "t-eu"))
+    drain(bar_jobs.start_store_append(spark, paths.source, store, f"{paths.checkpoint}-new", "t"))
+    assert sorted((r.batch_id, r.new_rows) for r in bar_jobs.stream_new_row_counts(store, paths.checkpoint, "t").collect()) == counts
 
 
 def test_backup_parse_splits_readable_and_quarantined(spark, paths):
