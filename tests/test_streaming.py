@@ -90,8 +90,8 @@ def test_store_append_writes_each_key_once(spark, paths):
     counts = sorted((r.batch_id, r.new_rows) for r in bar_jobs.stream_new_row_counts(store, paths.checkpoint, "t").collect())
     assert counts == [(0, 1), (1, 1)]
     # a stream of a longer name and a fresh checkpoint of the same name count for themselves
-    drain(bar_jobs.start_store_append(spark, paths.source, store, f"{paths.checkpoint}-eu", "t-eu"))
-    drain(bar_jobs.start_store_append(spark, paths.source, store, f"{paths.checkpoint}-new", "t"))
+    drain(bar_jobs.start_store_append(spark, paths.source, store, f"{paths.checkpoint}-eu", "t-eu", max_files_per_trigger=1))
+    drain(bar_jobs.start_store_append(spark, paths.source, store, f"{paths.checkpoint}-new", "t", max_files_per_trigger=1))
     assert sorted((r.batch_id, r.new_rows) for r in bar_jobs.stream_new_row_counts(store, paths.checkpoint, "t").collect()) == counts
 
 
