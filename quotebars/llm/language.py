@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from quotebars.llm.text import per_slice, text_bytes
 
@@ -21,8 +21,8 @@ LENGTHS = (1, 2, 3, 4)
 #: N-grams are told apart by this many hash values.
 FEATURES = 1 << 14
 LANDMARKS = 128
-#: Labelled texts that a model is fitted on at most, and characters read of each in the fit.
-SAMPLE, SAMPLE_CHARS = 3000, 2000
+#: Labelled texts that a model is fitted on at most.
+SAMPLE = 3000
 RIDGE = 1e-3
 #: Texts whose presence table is held at once.
 TOGETHER = 256
@@ -59,11 +59,16 @@ class LanguageModel:
 
 def fit(texts: list[str], labels: list[str]) -> LanguageModel:
     """A model from labelled texts; the landmarks take turns among the languages."""
+    parts = [presence(*text_bytes(pa.array(texts[k : k + TOGETHER]))) for k in range(0, len(texts), TOGETHER)]
+    return fit_presence(np.concatenate(parts) if parts else np.zeros((0, FEATURES), np.float32), labels)
+
+
+def fit_presence(table: np.ndarray, labels: list[str]) -> LanguageModel:
+    """A model from the rows that :func:`presence` gives for labelled texts."""
     languages = sorted(set(labels))
-    if not texts:
+    if not labels:
         return LanguageModel([], np.zeros((FEATURES, 1), np.float32), np.zeros((1, 0), np.float32))
-    table = np.concatenate([presence(*text_bytes(pa.array(texts[k : k + TOGETHER]))) for k in range(0, len(texts), TOGETHER)])
-    turns = sorted(range(len(texts)), key=lambda i: (labels[:i].count(labels[i]), labels[i]))[:LANDMARKS]
+    turns = sorted(range(len(labels)), key=lambda i: (labels[:i].count(labels[i]), labels[i]))[:LANDMARKS]
     landmarks = table[turns]
     # Nystroem: K ~ C W^+ C^T; the features C W^(-1/2) make it a ridge regression
     values, vectors = np.linalg.eigh(landmarks.astype(float) @ landmarks.T)
@@ -79,15 +84,30 @@ def fit_language_model(labelled: DataFrame, sample: int = SAMPLE) -> LanguageMod
     """Fit on at most ``sample`` rows of ``labelled`` (``doc_id``, ``text``, ``lang``), as many of each language.
 
     The rows are those with the smallest hash of ``doc_id`` and the text, so a fit can be
-    repeated.  Rows without text or language are passed over.
+    repeated.  Whole texts are read, in tasks; the driver gets which n-grams each holds, as
+    bits.  Rows without text or language are passed over.
     """
     rows = labelled.where("text IS NOT NULL AND lang IS NOT NULL")
-    languages = [r["lang"] for r in rows.groupBy("lang").count().orderBy("lang").collect()]
-    each, picked = max(1, sample // max(1, len(languages))), []
-    for language in languages:
-        own = rows.where(F.col("lang") == language).orderBy(F.xxhash64("doc_id"), F.xxhash64("text"))
-        picked += own.select(F.substring("text", 1, SAMPLE_CHARS).alias("text"), "lang").limit(each).collect()
-    return fit([r["text"] for r in picked], [r["lang"] for r in picked])
+    sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    each = max(1, sample // max(1, len(sizes)))
+    if not sizes:
+        return fit([], [])
+    # few more than needed pass a limit on the hash, so that little is sorted
+    share = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, (1.2 * each + 50) / n))))
+    place = F.xxhash64("doc_id")
+    few = rows.where(place / 2.0**63 <= 2 * F.element_at(share, F.col("lang")) - 1)
+    few = few.select("lang", "text", place.alias("place"), F.xxhash64("text").alias("print"))
+    nth = F.row_number().over(Window.partitionBy("lang").orderBy("place", "print"))
+
+    def held(batch: pa.RecordBatch) -> pa.RecordBatch:
+        parts = [presence(*text_bytes(batch.column("text").slice(k, TOGETHER))) > 0 for k in range(0, batch.num_rows, TOGETHER)]
+        bits = [row.tobytes() for part in parts for row in np.packbits(part, axis=1)]
+        return pa.record_batch([batch.column("lang"), batch.column("nth"), pa.array(bits, pa.binary())], names=["lang", "nth", "bits"])
+
+    chosen = few.withColumn("nth", nth).where(F.col("nth") <= each).select("lang", "nth", "text")
+    found = sorted(chosen.mapInArrow(per_slice(held, "text"), "lang string, nth int, bits binary").collect(), key=lambda r: (r["lang"], r["nth"]))
+    table = np.unpackbits(np.frombuffer(b"".join(r["bits"] for r in found), np.uint8).reshape(len(found), -1), axis=1).astype(np.float32)
+    return fit_presence(table / np.sqrt(np.maximum(table.sum(1, keepdims=True), 1)), [r["lang"] for r in found])
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:

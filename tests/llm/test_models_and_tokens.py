@@ -99,3 +99,14 @@ def test_licences_inside_other_text():
         "GPL-2.0": "Some words before. " + max(NOTICES["GPL-2.0"], key=len),
     }
     assert {name: {x[2] for x in templates.passages(text)} for name, text in texts.items()} == {name: {name} for name in texts}
+
+
+def test_languages_are_learned_from_whole_texts(spark):
+    """Made-up texts that open with the same long notice and only then differ."""
+    notice = "general terms apply to all of this " * 120
+    words = {"xx": "zork blix zorka ", "yy": "mumu naloo nalo "}
+    rows = [(i, notice + words[lang] * 40, lang) for i in range(60) for lang in words]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = fit_language_model(docs, sample=40)
+    tests = spark.createDataFrame([(1, "zorka blix zork"), (2, "nalo mumu naloo")], "doc_id long, text string")
+    assert [r.lang_pred for r in identify_language(tests, model).orderBy("doc_id").collect()] == ["xx", "yy"]
