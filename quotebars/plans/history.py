@@ -130,6 +130,20 @@ def complete_minute_history(instruments: DataFrame, bars: DataFrame, terminal_ba
     return every.withColumn("nth", F.row_number().over(best)).where("nth = 1").select("symbol", "minute", "source", *_PRICES, "volume")
 
 
+def _mid() -> Column:
+    return (nan_to_null("bid") + nan_to_null("ask")) / 2
+
+
+def broker_mids(ticks: DataFrame) -> DataFrame:
+    """Terminal ticks as ``symbol, at, mid``; ``mid`` is NULL unless both sides were quoted."""
+    return ticks.select("symbol", F.col("time_msc").alias("at"), F.when((F.col("bid") != 0) & (F.col("ask") != 0), _mid()).alias("mid"))
+
+
+def public_mids(ticks: DataFrame) -> DataFrame:
+    """Primary ticks as ``symbol, at, seq, mid``; ``mid`` is NULL unless both sides were quoted."""
+    return ticks.select("symbol", F.col("datetime").alias("at"), "seq", _mid().alias("mid"))
+
+
 def broker_price_deviation(broker: DataFrame, public: DataFrame, age_ms: int = QUOTE_AGE_MS) -> DataFrame:
     """Per symbol and day: how far the broker's mid prices lie from the latest public ones.
 
@@ -190,11 +204,8 @@ def run_complete_minute_history(spark: SparkSession, root: str, rng: TimeRange =
 def run_broker_price_deviation(spark: SparkSession, root: str) -> DataFrame:
     """The broker terminal's quotes against the public ones of the minute before."""
     t = _tables(spark, root)
-    bid, ask = nan_to_null("bid"), nan_to_null("ask")
-    mid = ((bid + ask) / 2).alias("mid")
-    broker = t.terminal_ticks().where((bid != 0) & (ask != 0)).select("symbol", F.col("time_msc").alias("at"), mid)
-    public = t.quote_ticks().where(F.col("datetime").isNotNull() & bid.isNotNull() & ask.isNotNull()).select("symbol", F.col("datetime").alias("at"), "seq", mid)
-    return broker_price_deviation(broker, public)
+    broker, public = broker_mids(t.terminal_ticks()), public_mids(t.quote_ticks())
+    return broker_price_deviation(broker.where("mid IS NOT NULL"), public.where("at IS NOT NULL AND mid IS NOT NULL"))
 
 
 # ---- DuckDB statements of the same results, used by the tests ----------------

@@ -136,6 +136,15 @@ MINUTE_STATS = _schema(
     ("tick_vol_sum", DoubleType()),
 )
 
+MINUTE_DEVIATION = _schema(
+    ("symbol", StringType()),
+    ("minute", TimestampType()),
+    ("quotes", LongType()),
+    ("matched", LongType()),
+    ("mean_deviation", DoubleType()),
+    ("max_deviation", DoubleType()),
+)
+
 # ---- the product ----------------------------------------------------------
 
 SPREAD_BARS = _schema(
