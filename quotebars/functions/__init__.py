@@ -20,6 +20,7 @@ from quotebars.functions.time import (
     local_time_text,
     month_key,
     parse_utc,
+    text_month,
 )
 
 __all__ = [
@@ -35,5 +36,6 @@ __all__ = [
     "resolve_spread",
     "resolve_tick_volume",
     "spread_proxy",
+    "text_month",
     "to_long_or_zero",
 ]

@@ -75,3 +75,8 @@ def local_time_text(c: Column | str, tz: str) -> Column:
 def month_key(c: Column | str) -> Column:
     """Calendar month text such as '2024-01': the partition key of monthly runs."""
     return F.date_format(_col(c), "yyyy-MM")
+
+
+def text_month(c: Column | str) -> Column:
+    """The same month key from a bar time in text ('yyyy.MM.dd HH:mm:ss')."""
+    return F.translate(F.substring(_col(c), 1, 7), ".", "-")

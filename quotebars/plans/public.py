@@ -24,13 +24,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotebars import schemas
-from quotebars.config import FIRST_QUARTER_2024, TimeRange, utc_session
+from quotebars.config import FIRST_QUARTER_2024, TimeRange, utc_session, work_dir
 from quotebars.functions import floor_minute, resolve_spread, resolve_tick_volume
 from quotebars.operators.aggregates import tick_minute_stats
 from quotebars.operators.dedupe import keep_last
 from quotebars.operators.filters import in_months_ms, to_spread_bars
 from quotebars.operators.joins import choose_tick_feed, join_one_to_one
-from quotebars.sources.feeds import FeedTables, normalize_bars, normalize_ticks, read_text_feed, readable_backup_ticks
+from quotebars.sources.feeds import FeedTables, normalize_bars, normalize_ticks, read_text_feed, readable_backup_ticks, split_backup_ticks
 
 
 @dataclass(frozen=True)
@@ -172,10 +172,24 @@ def spread_source_audit(feeds: PublicFeeds, rng: TimeRange) -> DataFrame:
 # ---- runners over a folder of tables ---------------------------------------
 
 
-def run_public_spread_bars(spark: SparkSession, root: str, rng: TimeRange = FIRST_QUARTER_2024) -> DataFrame:
-    """Spread bars of the listed symbols for the range, from the tables in ``root``."""
+def set_aside_backup_ticks(feeds: PublicFeeds, path: str) -> DataFrame:
+    """Write the backup rows that a run cannot use, for want of a readable time, to ``path`` with their reasons."""
+    split_backup_ticks(feeds.backup_ticks)[1].write.parquet(path)
+    return feeds.backup_ticks.sparkSession.read.parquet(path)
+
+
+def run_public_spread_bars(
+    spark: SparkSession, root: str, rng: TimeRange = FIRST_QUARTER_2024, quarantine: str | None = None
+) -> DataFrame:
+    """Spread bars of the listed symbols for the range, from the tables in ``root``.
+
+    Backup rows with an unreadable time are set aside in ``quarantine``, a
+    fresh folder in the shared checkpoint location unless one is given.
+    """
     utc_session(spark)
-    return public_spread_bars(PublicFeeds.from_tables(FeedTables(spark, root)), rng)
+    feeds = PublicFeeds.from_tables(FeedTables(spark, root))
+    set_aside_backup_ticks(feeds, quarantine or f"{work_dir(spark, 'public-spread-bars')}/unreadable-backup-ticks")
+    return public_spread_bars(feeds, rng)
 
 
 def run_tick_feed_choice(spark: SparkSession, root: str, rng: TimeRange = FIRST_QUARTER_2024) -> DataFrame:

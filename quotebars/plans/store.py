@@ -17,6 +17,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from quotebars import schemas
 from quotebars.config import FIRST_QUARTER_2024, TimeRange, utc_session, work_dir
+from quotebars.functions import text_month
 from quotebars.operators.aggregates import chunk_bounds, count_new_rows
 from quotebars.operators.filters import union_batches
 from quotebars.operators.joins import new_rows
@@ -183,7 +184,7 @@ def run_snapshot_spread_table(spark: SparkSession, root: str) -> DataFrame:
 
 def with_month(df: DataFrame) -> DataFrame:
     """Spread bars with ``month`` ('yyyy-MM') taken from ``TIME``."""
-    return df.withColumn("month", F.regexp_replace(F.substring("TIME", 1, 7), r"\.", "-"))
+    return df.withColumn("month", text_month("TIME"))
 
 
 def month_partitioned(df: DataFrame, path: str) -> DataFrame:
@@ -215,7 +216,7 @@ def run_terminal_spread_store(spark: SparkSession, root: str, rng: TimeRange = F
 
     Run 1 writes every symbol and snapshots the dataset into a named table;
     run 2 rewrites only the first symbol (alphabetically) with its February
-    bars.  Returns the dataset after run 2.
+    bars, none where it has none.  Returns the dataset after run 2.
     """
     t = _tables(spark, root)
     work = work_dir(spark, "terminal-store")
@@ -227,7 +228,7 @@ def run_terminal_spread_store(spark: SparkSession, root: str, rng: TimeRange = F
     symbol = stored.agg(F.min("SYMBOL")).first()[0]
     if symbol is not None:
         second = terminal_spread_bars_from_tables(t, FEBRUARY_2024).where(F.col("SYMBOL") == symbol)
-        overwrite_symbols(second, path)
+        overwrite_symbols(second, path, [symbol])
     return spark.read.parquet(path).select(*schemas.SPREAD_COLUMNS)
 
 

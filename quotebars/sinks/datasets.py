@@ -7,6 +7,9 @@ partitions or locations the plan does not read.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,9 +43,29 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) ->
     )
 
 
-def overwrite_symbols(df: DataFrame, path: str) -> None:
-    """Replace the stored rows of each symbol in ``df``; other symbols are untouched."""
+def overwrite_symbols(df: DataFrame, path: str, symbols: Sequence[str] = ()) -> None:
+    """Replace the stored rows of each symbol in ``df``; other symbols are untouched.
+
+    ``symbols`` names those that are replaced in any case: without rows in
+    ``df`` they have none afterwards.
+    """
     overwrite_partitions(df, path, ["SYMBOL"])
+    if symbols:
+        written = {r["SYMBOL"] for r in df.where(F.col("SYMBOL").isin(*symbols)).select("SYMBOL").distinct().collect()}
+        for symbol in sorted(set(symbols) - written):
+            _empty_symbol(df, path, symbol)
+
+
+def _empty_symbol(df: DataFrame, path: str, symbol: str) -> None:
+    """Overwrite one symbol's partition with no rows; a dynamic overwrite leaves partitions without rows alone."""
+    spark, stored = df.sparkSession, f"stored_{uuid.uuid4().hex}"
+    quoted = symbol.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE TEMPORARY VIEW {stored} ({_ddl(df.schema)}) USING parquet OPTIONS (path '{path}')")
+    try:
+        nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in df.schema.fields if f.name != "SYMBOL")
+        spark.sql(f"INSERT OVERWRITE TABLE {stored} PARTITION (SYMBOL = '{quoted}') SELECT {nothing} WHERE false")
+    finally:
+        spark.catalog.dropTempView(stored)
 
 
 def write_if_absent(df: DataFrame, path: str) -> DataFrame:

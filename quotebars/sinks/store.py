@@ -4,7 +4,8 @@ Layout under the store's path:
 
 * ``loads/load=<id>/SYMBOL=<symbol>/part-*.parquet`` - rows added by one load;
 * ``commits/<id>/part-*.json``                     - one marker per finished load;
-* ``staging/<id>/``                                - the batch as the load saw it.
+* ``counts/<id>/``                                 - new rows per symbol of the load;
+* ``staging/<id>/``                                - the batch as the load saw it, until it commits.
 
 Readers see the optional *base* dataset (an existing archive the store
 grows from, never rewritten) plus the loads that have a commit marker.  A
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from quotebars import schemas
+from quotebars.functions import text_month
 from quotebars.operators.dedupe import dedupe_keys
 from quotebars.operators.filters import sort_by_time
 from quotebars.operators.joins import JoinCardinalityError
@@ -54,7 +56,6 @@ class StagedLoad:
 
     load_id: str
     attempt: str
-    batch: DataFrame  # the staged batch, read back from files
     counts: DataFrame  # new rows per symbol of the batch, 0 included
 
     @property
@@ -128,11 +129,11 @@ class SpreadStore:
         """The rows that a committed load added."""
         return self._load_rows([self.committed()[load_id]]).select(*schemas.SPREAD_COLUMNS)
 
-    def load_symbols(self, load_ids: list[str], committed: dict[str, str] | None = None) -> DataFrame:
-        """Distinct symbols that the given committed loads added rows for."""
+    def added_rows(self, load_ids: list[str], committed: dict[str, str] | None = None) -> DataFrame:
+        """The rows that the given committed loads added."""
         committed = self.committed() if committed is None else committed
         folders = [committed[i] for i in load_ids if i in committed and i != "created"]
-        return self._load_rows(folders).select("SYMBOL").distinct()
+        return self._load_rows(folders).select(*schemas.SPREAD_COLUMNS)
 
     def read(self, committed: dict[str, str] | None = None) -> DataFrame:
         """Every stored row: the base plus committed loads, eight columns in order."""
@@ -208,6 +209,7 @@ class SpreadStore:
             .first()
         )
         if check["most"] is not None and check["most"] > 1:
+            self._drop_staging(folder)
             raise DuplicateBatchKeys("the batch repeats a (SYMBOL, TIME) key; nothing was loaded")
 
         stored = self.read(committed).select(*keys)
@@ -220,27 +222,24 @@ class SpreadStore:
         # gives a symbol one file, or several where it is large.
         placed = new.hint("rebalance", F.col("SYMBOL")).sortWithinPartitions("SYMBOL", "TIME")
         placed.write.partitionBy("SYMBOL").parquet(f"{self.loads_path}/load={folder}")
-        return StagedLoad(load_id, attempt, staged, self._counts(folder))
+        written = self.spark.read.schema(schemas.SPREAD_BARS).parquet(f"{self.loads_path}/load={folder}")
+        both = staged.select("SYMBOL", F.lit(0).alias("new")).unionByName(written.select("SYMBOL", F.lit(1).alias("new")))
+        both.groupBy("SYMBOL").agg(F.sum("new").alias("new_rows")).write.parquet(f"{self.path}/counts/{folder}")
+        return StagedLoad(load_id, attempt, self._counts(folder))
 
     def _counts(self, folder: str) -> DataFrame:
-        """New rows per symbol of a load attempt, from its immutable files (0 included)."""
-        written = (
-            self.spark.read.schema(schemas.SPREAD_BARS)
-            .parquet(f"{self.loads_path}/load={folder}")
-            .groupBy("SYMBOL")
-            .agg(F.count(F.lit(1)).alias("new_rows"))
-        )
-        staged = self.spark.read.schema(schemas.SPREAD_BARS).parquet(self.staging_path(folder))
-        return (
-            staged.select("SYMBOL")
-            .distinct()
-            .join(written, "SYMBOL", "left")
-            .select("SYMBOL", F.coalesce("new_rows", F.lit(0)).cast("bigint").alias("new_rows"))
-        )
+        """New rows per symbol of a load attempt's batch (0 included)."""
+        return self.spark.read.schema(schemas.NEW_ROW_COUNTS).parquet(f"{self.path}/counts/{folder}")
+
+    def _drop_staging(self, folder: str) -> None:
+        """Remove the batch that this run staged under an id of its own."""
+        staged = self.spark._jvm.org.apache.hadoop.fs.Path(self.staging_path(folder))
+        staged.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(staged, True)
 
     def commit(self, staged: StagedLoad) -> DataFrame:
-        """Make a staged load visible; returns its new-row counts per symbol."""
+        """Make a staged load visible and drop its staged batch; returns its new-row counts per symbol."""
         self._commit(staged.load_id, staged.attempt)
+        self._drop_staging(staged.folder)
         return staged.counts
 
     def load_counts(self, load_id: str, committed: dict[str, str] | None = None) -> DataFrame:
@@ -288,19 +287,21 @@ def compact(source: DataFrame, target: str, keys: list[str] | None = None) -> Da
 
 
 def export_sorted(
-    df: DataFrame, path: str, partitions: int | None = None, symbols: DataFrame | None = None
+    df: DataFrame, path: str, partitions: int | None = None, months: DataFrame | None = None
 ) -> DataFrame:
     """Export every row per symbol in ascending ``TIME``, replacing the last export.
 
     Rows are range-partitioned on ``(SYMBOL, TIME)`` and sorted inside each
     partition, so a hot symbol is spread over several ordered files and
-    reading a symbol's files in name order yields ascending ``TIME``.  With
-    ``symbols`` (a one-column table), only those symbols' folders are
-    rewritten and the others are left as they are.
+    reading a symbol's files in name order yields ascending ``TIME``.  Each
+    symbol has a folder per month.  With ``months`` (a table of ``SYMBOL`` and
+    ``month``), only those folders are rewritten.
     """
-    rows = df if symbols is None else df.join(symbols.select("SYMBOL").distinct(), "SYMBOL", "left_semi")
-    writer = sort_by_time(rows, partitions).write.mode("overwrite").partitionBy("SYMBOL")
-    writer.option("partitionOverwriteMode", "static" if symbols is None else "dynamic").parquet(path)
+    rows = df.withColumn("month", text_month("TIME"))
+    if months is not None:
+        rows = rows.join(months, ["SYMBOL", "month"], "left_semi")
+    writer = sort_by_time(rows, partitions).sortWithinPartitions("SYMBOL", "month", "TIME").write.mode("overwrite").partitionBy("SYMBOL", "month")
+    writer.option("partitionOverwriteMode", "static" if months is None else "dynamic").parquet(path)
     return df.sparkSession.read.schema(schemas.SPREAD_BARS).parquet(path).select(*schemas.SPREAD_COLUMNS)
 
 
@@ -312,8 +313,8 @@ def refresh_export(store: SpreadStore, path: str) -> DataFrame:
 
     The export records which loads it reflects (small markers under
     ``<path>/_exported``).  A first refresh writes every symbol; later ones
-    rewrite only the symbols of loads committed since, so each refresh costs
-    the history of the symbols that changed rather than the whole store.
+    rewrite only the months of each symbol that loads committed since have
+    added to, so a refresh costs what changed and not the whole history.
     """
     _refuse_own_path(path, [store.path] + ([store.base] if store.base else []))
     spark = store.spark
@@ -327,7 +328,12 @@ def refresh_export(store: SpreadStore, path: str) -> DataFrame:
     if not done:
         export_sorted(stored, path)
     elif pending:
-        export_sorted(stored, path, symbols=store.load_symbols(pending, committed))
+        added = store.added_rows(pending, committed)
+        span = added.agg(F.min("TIME").alias("first"), F.max("TIME").alias("last")).first()
+        if span["first"] is not None:
+            # Time text is sorted inside the stored files, so these bounds skip other months ("/" follows ".").
+            near = stored.where(F.col("TIME").between(span["first"][:7], span["last"][:7] + "/"))
+            export_sorted(near, path, months=added.select("SYMBOL", text_month("TIME").alias("month")).distinct())
     if pending or not done:
         marker = spark.createDataFrame([(i,) for i in committed], EXPORTED_SCHEMA)
         marker.coalesce(1).write.json(f"{path}/_exported/{uuid.uuid4().hex[:12]}")

@@ -264,7 +264,7 @@ def test_export_files_are_in_time_order(spark, scratch):
     symbols = sorted(os.path.basename(d) for d in glob.glob(f"{local}/SYMBOL=*"))
     assert symbols == ["SYMBOL=A"]
     times = []
-    for f in sorted(glob.glob(f"{local}/SYMBOL=A/*.parquet")):
+    for f in sorted(glob.glob(f"{local}/SYMBOL=A/month=*/*.parquet")):
         times += pq.read_table(f).column("TIME").to_pylist()
     assert times == sorted(times) and len(times) == 5
 
@@ -304,20 +304,21 @@ def test_export_refresh_rewrites_only_changed_symbols(spark, scratch):
     path = f"{scratch}/export"
     refresh_export(store, path)
     local = path.replace("file:", "")
-    b_files = sorted(glob.glob(f"{local}/SYMBOL=B/*.parquet"))
+    assert glob.glob(f"{local}/SYMBOL=B/month=*/*.parquet")
+    b_files = sorted(glob.glob(f"{local}/SYMBOL=B/month=*/*.parquet"))
     store.insert_new(_spread_rows(spark, [("A", "2024.01.01 00:01:00", 2.0, 2.0, 2.0, 2.0, 2, 0.2),
                                           ("B", "2024.01.01 00:00:00", 9.0, 9.0, 9.0, 9.0, 9, 9.9)]))
     exported = refresh_export(store, path)
-    assert sorted(glob.glob(f"{local}/SYMBOL=B/*.parquet")) == b_files
+    assert sorted(glob.glob(f"{local}/SYMBOL=B/month=*/*.parquet")) == b_files
     assert sorted(map(repr, exported.collect())) == sorted(map(repr, store.read().collect()))
     times = []
-    for f in sorted(glob.glob(f"{local}/SYMBOL=A/*.parquet")):
+    for f in sorted(glob.glob(f"{local}/SYMBOL=A/month=*/*.parquet")):
         times += pq.read_table(f).column("TIME").to_pylist()
     assert times == ["2024.01.01 00:00:00", "2024.01.01 00:01:00"]
     # Nothing new: the refresh leaves the export as it is.
-    a_files = sorted(glob.glob(f"{local}/SYMBOL=A/*.parquet"))
+    a_files = sorted(glob.glob(f"{local}/SYMBOL=A/month=*/*.parquet"))
     refresh_export(store, path)
-    assert sorted(glob.glob(f"{local}/SYMBOL=A/*.parquet")) == a_files
+    assert sorted(glob.glob(f"{local}/SYMBOL=A/month=*/*.parquet")) == a_files
 
 
 def test_store_history_lists_loads_and_rows(spark, scratch):
