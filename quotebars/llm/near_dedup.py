@@ -182,8 +182,9 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75, words: int = 5, b
     sets = docs.mapInArrow(per_slice(full_sets, "text"), "node long, shingles binary")
     links = met.join(sets, "node").repartition("block").sortWithinPartitions("block", "side").mapInArrow(verify, "a long, b long")
     # an id with several texts connects their classes
-    several = found.join(classes, "print").where("doc_id <> node").select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
-    joined = connected_components(links.unionByName(several.join(classes.select(F.col("node").alias("a")), "a", "left_semi")))
+    placed = found.join(classes, "print").select("doc_id", "node")
+    several = placed.groupBy("doc_id").agg(F.min("node").alias("b"), F.max("node").alias("most")).where("b <> most")
+    joined = connected_components(links.unionByName(placed.join(several, "doc_id").select(F.col("node").alias("a"), "b")))
     final = classes.join(joined, "node", "left").select("print", F.coalesce("component", "node").alias("component"))
     out = made.select("doc_id", "n_shingles", "print").join(final, "print", "left")
     component = F.when(F.col("doc_id").isNull(), None).otherwise(F.coalesce("component", "doc_id"))

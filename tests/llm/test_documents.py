@@ -142,3 +142,10 @@ def test_empty_tables(spark, odd_docs):
     benchmark = spark.createDataFrame([], "item_id long, text string")
     for operator in (near_duplicates, dedupe_lines, judge_quality, remove_repeats, lambda d: benchmark_overlap(d, benchmark)):
         assert operator(none).collect() == []
+
+
+def test_an_id_with_several_texts_joins_their_copies(spark):
+    one, other = "one two three four five six", "red orange yellow green blue violet"
+    rows = [(1, one), (2, other), (9, one), (9, other), (12, one), (12, None), (20, "none of these"), (20, None)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id, r.component_id) for r in found.where("n_shingles > 0").collect()) == [(1, 1), (2, 1), (9, 1), (9, 1), (12, 1), (20, 20)]
