@@ -32,6 +32,9 @@ from quotebars.operators.filters import to_spread_bars
 from quotebars.sinks.store import SpreadStore
 from quotebars.streaming.ticks import StreamPaths
 
+#: The tick feed of each symbol, as chosen in a micro-batch.
+FEEDS = "symbol string, feed string, batch_id long"
+
 LATEST_BAR_COLUMNS = ["symbol", "minute", "seq", "datetime", "open", "high", "low", "close", "vol"]
 
 
@@ -164,9 +167,10 @@ def start_spread_bars(
     Work per micro-batch stays proportional to what it touched: the scans of
     landed bars and ticks are bounded to the touched time span (pushed into
     the Parquet scans), the symbols with primary ticks are kept as a small
-    side table that each batch extends, the backup symbols are found once,
-    and the feed choice of every symbol is kept per batch so that a symbol
-    whose choice changes is recomputed whole.
+    side table that each batch extends, and the feed choice of every symbol is
+    kept per batch so that a symbol whose choice changes is recomputed whole.
+    The backup feed is looked up in each micro-batch, so a symbol whose backup
+    ticks arrive while the stream runs is recomputed with the next bar or tick.
     """
     lo_ms, hi_ms = rng.months_ms()
     minute = floor_minute(from_epoch_ms("datetime"))
@@ -179,10 +183,6 @@ def start_spread_bars(
         .where(F.col("datetime").isNotNull())
         .select("symbol", minute.alias("minute"), F.col("datetime").between(lo_ms, hi_ms - 1).alias("in_months"))
     )
-    backup_path = f"{sink}/backup_symbols"
-    write_if_absent(
-        backup_symbols(PublicFeeds(instruments, None, None, _backup(spark, feeds_root)), rng), backup_path
-    )
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         # Symbols with primary ticks in the run's months: extended by this batch.
@@ -190,7 +190,12 @@ def start_spread_bars(
             "append"
         ).parquet(f"{sink}/primary_symbols")
         primary = spark.read.parquet(f"{sink}/primary_symbols").select("symbol").distinct()
-        flags = choose_tick_feed(instruments, primary, spark.read.parquet(backup_path))
+        backup = backup_symbols(PublicFeeds(instruments, None, None, _backup(spark, feeds_root)), rng)
+        # Written first, so that every step below sees one choice even if the backup feed grows meanwhile.
+        choice = choose_tick_feed(instruments, primary, backup).select("symbol", "feed").withColumn("batch_id", F.lit(batch_id))
+        choice.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{sink}/feeds")
+        chosen = spark.read.schema(FEEDS).parquet(f"{sink}/feeds").where(F.col("batch_id") == batch_id)
+        flags = instruments.join(chosen.drop("batch_id"), "symbol")
         changed = flags.select("symbol", "feed").join(_previous_feeds(spark, sink, batch_id), ["symbol", "feed"], "left_anti")
 
         bars_all = spark.read.schema(schemas.QUOTE_BARS_RAW).parquet(bars_source)
@@ -215,9 +220,6 @@ def start_spread_bars(
             rows.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy("batch_id").parquet(
                 f"{sink}/rows"
             )
-        flags.select("symbol", "feed").withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy(
-            "batch_id"
-        ).parquet(f"{sink}/feeds")
 
     return bars.unionByName(ticks).writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint).start()
 
@@ -229,7 +231,7 @@ def _backup(spark: SparkSession, feeds_root: str) -> DataFrame:
 def _previous_feeds(spark: SparkSession, sink: str, batch_id: int) -> DataFrame:
     """Feed choice per symbol as of the last earlier micro-batch."""
     try:
-        rows = spark.read.schema("symbol string, feed string, batch_id long").parquet(f"{sink}/feeds")
+        rows = spark.read.schema(FEEDS).parquet(f"{sink}/feeds")
     except AnalysisException:
         return spark.createDataFrame([], "symbol string, feed string")
     earlier = rows.where(F.col("batch_id") < batch_id)

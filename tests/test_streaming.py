@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotebars import schemas
+from quotebars.config import FIRST_QUARTER_2024
 from quotebars.sinks.store import SpreadStore
 from quotebars.streaming import bars as bar_jobs
 from quotebars.streaming import ticks as tick_jobs
@@ -148,3 +149,26 @@ def test_spread_bars_follow_a_feed_switch(spark, paths):
     expected = {r.TIME: (r.SPREAD, r.TICK_VOLUME) for r in public_spread_bars(batch, rng).collect()}
     assert got == expected
     assert got["2024.01.01 00:00:00"][0] == pytest.approx(10.0)
+
+
+def test_a_symbol_whose_backup_ticks_come_later_is_recomputed(spark, tmp_path):
+    bars, ticks, feeds = (str(tmp_path / p) for p in ("bars", "ticks", "feeds"))
+    instruments = spark.createDataFrame([("A", 10.0)], schemas.INSTRUMENTS)
+    backup = lambda *rows: spark.createDataFrame(rows, schemas.BACKUP_TICKS_RAW).write.mode("append").parquet(f"{feeds}/backup_ticks.parquet")
+    january = 1_704_067_200_000
+
+    def run(seq):
+        bar = (seq, "A", january + seq * 60_000, 1.0, 3.0, 1.0, 2.0, None)
+        spark.createDataFrame([bar], schemas.QUOTE_BARS_RAW).write.mode("append").parquet(bars)
+        query = bar_jobs.start_spread_bars(spark, feeds, bars, ticks, str(tmp_path / "sink"), str(tmp_path / "checkpoint"), FIRST_QUARTER_2024, instruments)
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        return sorted((r.TIME[-5:], r.SPREAD, r.TICK_VOLUME) for r in bar_jobs.read_spread_bars(spark, str(tmp_path / "sink")).collect())
+
+    spark.createDataFrame([], schemas.QUOTE_TICKS_RAW).write.parquet(ticks)
+    backup(("B", "2024-01-01 00:00:00", 1.0, 2.0))
+    assert run(0) == [("00:00", 20.0, 0)]
+    backup(("A", "2024-01-01 00:00:30", 1.0, 1.5), ("A", "2024-01-01 00:00:40", 1.0, 1.5))
+    assert run(1) == [("00:00", 5.0, 2), ("01:00", 20.0, 0)]
