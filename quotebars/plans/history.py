@@ -19,6 +19,9 @@ QUOTE_AGE_MS = 60_000
 # Quotes are matched in blocks of this length, so that a busy symbol is spread over many tasks.
 BLOCK_MS = 3_600_000
 
+# Ticks of whole minutes that one task compares, about; more ticks make more tasks, not larger ones.
+TASK_TICKS = 500_000
+
 _PRICES = ["open", "high", "low", "close"]
 
 
@@ -65,14 +68,18 @@ def stale_quote_minutes(ticks: DataFrame) -> DataFrame:
     """Per symbol and minute of normalised ``ticks``: records, distinct prices, and whether the quote stood still.
 
     Rows that share a ``seq`` are one record.  A minute is stale if two or
-    more full quotes came and neither side ever changed.
+    more full quotes came and neither side ever changed.  Ticks are counted
+    first, and shuffled once, so that a task's memory does not grow with them.
     """
-    records = ticks.groupBy("symbol", floor_minute("ts").alias("minute"), "seq").agg(F.first("bid").alias("bid"), F.first("ask").alias("ask"))
+    tasks = max(int(ticks.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-ticks.count() // TASK_TICKS))
+    by_minute = ticks.select("symbol", floor_minute("ts").alias("minute"), "seq", "bid", "ask").repartition(tasks, "symbol", "minute")
+    records = by_minute.groupBy("symbol", "minute", "seq").agg(F.first("bid").alias("bid"), F.first("ask").alias("ask"))
     stats = records.groupBy("symbol", "minute").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("bid").isNotNull() & F.col("ask").isNotNull()).alias("quotes"),
-        F.count_distinct("bid").alias("bids"),
-        F.count_distinct("ask").alias("asks"),
+        # sets of one minute are small, and need no further shuffle; adding 0.0 makes -0.0 equal to it
+        F.size(F.collect_set(F.col("bid") + 0.0)).cast("bigint").alias("bids"),
+        F.size(F.collect_set(F.col("ask") + 0.0)).cast("bigint").alias("asks"),
     )
     return stats.withColumn("stale", (F.col("quotes") >= 2) & (F.col("bids") == 1) & (F.col("asks") == 1))
 

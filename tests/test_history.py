@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
 from quotebars.plans import history
 from tests.oracle import assert_same, duck
@@ -32,6 +35,14 @@ def test_one_repeated_quote_is_not_stale(spark):
     assert rows == {"A": (1, 1, False), "B": (2, 2, True), "C": (2, 1, False)}
 
 
+def test_more_ticks_make_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(history, "TASK_TICKS", 100)
+    ticks = spark.range(4000).selectExpr("char(65 + id div 2000) AS symbol", "timestamp_seconds(id * 6) AS ts", "id AS seq", "1.0D AS bid", "id % 20 * 1.0D AS ask")
+    found = history.stale_quote_minutes(ticks).withColumn("task", F.spark_partition_id()).collect()
+    assert len({r.task for r in found}) > 8 and max(Counter(r.task for r in found).values()) <= 50
+    assert {(r.records, r.quotes, r.bids, r.asks, r.stale) for r in found} == {(10, 10, 1, 10, False)} and len(found) == 400
+
+
 def test_a_change_of_sign_is_a_jump(spark):
     # three days with median spreads 1, 2 and -2
     bars = spark.createDataFrame([("A", 0, 0.5), ("A", 60, 1.5), ("A", 86400, 2.0), ("A", 5 * 86400, -2.0), ("A", 6 * 86400, None)], "symbol string, s long, SPREAD double")
