@@ -33,6 +33,8 @@ BANDS, ROWS = 16, 3
 BLOCK_BYTES, LEAST_BYTES = 500_000, 250
 #: All lines of a block of so many are compared in one go, together with other blocks.
 SMALL = 32
+#: Bytes of lines that are worked on at a time: their arrays fit into a processor's cache, which more than halves the time.
+CACHED = 100_000
 _RANDOM = np.random.Generator(np.random.PCG64(7)).integers(1, 2**32, (2, BANDS * ROWS), dtype=np.uint32) | np.uint32(1)
 
 
@@ -45,6 +47,21 @@ def line_shingles(lines: list[bytes], width: int = SHINGLE) -> tuple[np.ndarray,
     return mix(words + np.uint64(1)), np.stack([starts, starts + np.maximum(lengths - width + 1, 1)], 1)
 
 
+def cache_parts(sizes: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Cut items of these sizes into runs (start, stop) of ``CACHED`` bytes, or of one item."""
+    ends, start = np.cumsum(sizes, dtype=np.int64), 0
+    while start < len(ends):
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + CACHED, "right")))
+        yield start, stop
+        start = stop
+
+
+def line_parts(lines: list[bytes]) -> Iterator[list[bytes]]:
+    """The lines in parts of ``CACHED`` bytes."""
+    return (lines[start:stop] for start, stop in cache_parts(np.array([len(x) + SHINGLE for x in lines])))
+
+
 def line_hashes(lines: list[bytes], shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """A hash of each line's text, from :func:`line_shingles` of the lines."""
     place = np.arange(len(shingles), dtype=np.uint64) - np.repeat(bounds[:, 0], np.diff(np.append(bounds[:, 0], len(shingles)))).astype(np.uint64)
@@ -54,16 +71,21 @@ def line_hashes(lines: list[bytes], shingles: np.ndarray, bounds: np.ndarray) ->
 
 def signatures(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The hash of each line's text and its ``BANDS`` band values."""
-    shingles, bounds = line_shingles(lines)
-    small, cuts = (shingles >> np.uint64(32)).astype(np.uint32), bounds.reshape(-1)
-    bands = np.zeros((len(lines), BANDS), np.uint64)
-    hashed = np.empty_like(small)
-    for k, (a, b) in enumerate(_RANDOM.T):
-        np.multiply(small, a, out=hashed)
-        hashed += b
-        least = np.minimum.reduceat(hashed, cuts)[::2]
-        bands[:, k // ROWS] = mix(bands[:, k // ROWS] + least + np.uint64(k + 1))
-    return line_hashes(lines, shingles, bounds), bands
+    hashes, least = [], []
+    for part in line_parts(lines):
+        shingles, bounds = line_shingles(part)
+        hashes.append(line_hashes(part, shingles, bounds))
+        small, cuts = (shingles >> np.uint64(32)).astype(np.uint32), bounds.reshape(-1)
+        hashed, found = np.empty_like(small), np.empty((BANDS * ROWS, len(part)), np.uint32)
+        for k, (a, b) in enumerate(_RANDOM.T):
+            np.multiply(small, a, out=hashed)
+            hashed += b
+            found[k] = np.minimum.reduceat(hashed, cuts)[::2]
+        least.append(found)
+    bands = np.zeros((BANDS, len(lines)), np.uint64)
+    for k, values in enumerate(np.concatenate(least, axis=1)):
+        bands[k // ROWS] = mix(bands[k // ROWS] + values + np.uint64(k + 1))
+    return np.concatenate(hashes), np.ascontiguousarray(bands.T)
 
 
 def _cleaned(text: bytes | None) -> list[tuple[int, bytes]]:
@@ -132,6 +154,17 @@ def whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def cached_blocks(table: pa.Table) -> Iterator[pa.Table]:
+    """Cut a table of whole blocks into such tables with ``CACHED`` bytes of content, or of one block."""
+    if table.num_rows:
+        blocks = table.column("block").to_numpy()
+        firsts = np.flatnonzero(np.append(True, blocks[1:] != blocks[:-1]))
+        sizes = np.add.reduceat(pc.binary_length(table.column("content")).to_numpy(), firsts, dtype=np.int64)
+        firsts = np.append(firsts, len(blocks))
+        for start, stop in cache_parts(sizes):
+            yield table.slice(firsts[start], firsts[stop] - firsts[start])
+
+
 class LineSets:
     """The sets of 4-byte shingles of some lines, sorted by line and shingle."""
 
@@ -169,7 +202,7 @@ class LineSets:
 def similar_in_blocks(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
     """Links (``a``, ``b``) that connect all similar lines which meet in a block; batches are sorted by ``block`` and ``side``."""
     percent = round(similarity * 100)
-    for table in whole_blocks(batches):
+    for table in (part for whole in whole_blocks(batches) for part in cached_blocks(whole)):
         nodes, sides, blocks = (table.column(c).to_numpy() for c in ("node", "side", "block"))
         sets = LineSets(table.column("content").to_pylist())
         rows = np.arange(len(nodes))
@@ -182,7 +215,7 @@ def similar_in_blocks(batches: Iterator[pa.RecordBatch], similarity: float) -> I
         near[others] = sets.alike(first[others], others, percent)
         near[sides[first] == 1] = False
         found = [(first[near], rows[near])]
-        for gap in range(1, SMALL - 1):
+        for gap in range(1, min(SMALL, int(sizes.max())) - 1):
             i = rows[: max(0, len(rows) - gap)]
             i = i[(first[i] == first[i + gap]) & (size[i] <= SMALL) & (i > first[i]) & ~(near[i] & near[i + gap]) & (sides[i] == 0)]
             if not len(i):
@@ -209,7 +242,7 @@ def similar_lines(docs: DataFrame, lines: DataFrame, similarity: float) -> DataF
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, _, _, found, _ in _distinct_lines(batches):
-            hashes = line_hashes(found, *line_shingles(found))
+            hashes = np.concatenate([line_hashes(part, *line_shingles(part)) for part in line_parts(found)])
             some = np.flatnonzero(wanted(hashes))
             yield pa.record_batch([pa.array(hashes[some]), pa.array([found[k] for k in some], pa.binary())], names=["node", "content"])
 

@@ -6,11 +6,13 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
+from quotebars.llm import line_dedup
 from quotebars.llm.components import connected_components
 from quotebars.llm.decontaminate import benchmark_overlap
-from quotebars.llm.line_dedup import dedupe_lines
+from quotebars.llm.line_dedup import CACHED, cached_blocks, dedupe_lines, line_shingles, signatures
 from quotebars.llm.near_dedup import least_overlap, near_duplicates
 from quotebars.llm.quality import RULES, judge_quality, keep_good
 from quotebars.llm.repeats import remove_repeats
@@ -149,3 +151,30 @@ def test_an_id_with_several_texts_joins_their_copies(spark):
     rows = [(1, one), (2, other), (9, one), (9, other), (12, one), (12, None), (20, "none of these"), (20, None)]
     found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
     assert sorted((r.doc_id, r.component_id) for r in found.where("n_shingles > 0").collect()) == [(1, 1), (2, 1), (9, 1), (9, 1), (12, 1), (20, 20)]
+
+
+def test_lines_are_worked_on_in_small_parts(monkeypatch):
+    lines = [b"%d bottles of beer on the wall " % i * (1 + i % 40) for i in range(2000)] + [b"x" * (CACHED + 1), b"y"]
+    sizes = []
+
+    def watched(part, *width):
+        sizes.append((len(part), sum(map(len, part))))
+        return line_shingles(part, *width)
+
+    monkeypatch.setattr(line_dedup, "line_shingles", watched)
+    hashes, bands = signatures(lines)
+    assert sum(n for n, _ in sizes) == len(lines) and all(n == 1 or size <= CACHED for n, size in sizes)
+    for k in (0, 777, 1999, 2000, 2001):
+        alone = signatures([lines[k]])
+        assert alone[0][0] == hashes[k] and (alone[1][0] == bands[k]).all()
+
+
+def test_blocks_of_lines_stay_whole_in_small_parts():
+    sizes = [1, 3, 1, 5000, 2] * 20
+    blocks = [k for k, n in enumerate(sizes) for _ in range(n)]
+    table = pa.table({"block": blocks, "content": pa.array([b"some line of text"] * len(blocks))})
+    parts = list(cached_blocks(table))
+    assert pa.concat_tables(parts) == table and len(parts) > 10
+    found = [set(part.column("block").to_pylist()) for part in parts]
+    assert sum(map(len, found)) == len(sizes)
+    assert all(len(f) == 1 or part.num_rows * 17 <= CACHED for f, part in zip(found, parts))
