@@ -2,7 +2,8 @@
 
 The files are Parquet.  A row holds the ids of consecutive documents:
 ``part`` and ``row`` give its place, ``doc_ids`` and ``lengths`` its documents,
-``width``, ``sizes``, ``checks`` and ``words`` the blocks of the range coder.
+``width``, ``sizes``, ``checks`` and ``words`` the blocks of the range coder,
+which are read together.
 """
 
 from __future__ import annotations
@@ -31,18 +32,22 @@ def write_token_ids(docs: DataFrame, tokenizer: str, end_id: int, path: str) ->
     and of the text where it repeats.  A null text counts as empty.
     """
     key = docs.schema["doc_id"].dataType.simpleString()
-    end = np.array([end_id], np.uint32)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, part, row = encoder(tokenizer).encode, TaskContext.get().partitionId(), 0
+        tokens, part, row = encoder(tokenizer).encode_column, TaskContext.get().partitionId(), 0
         for batch in (x for b in batches for x in slices(b, "text", TOGETHER)):
-            found = [np.append(tokens(t or b""), end) for t in batch.column("text").cast(pa.binary()).to_pylist()]
-            width, sizes, checks, words = encode(np.concatenate(found))
+            found, lengths = tokens(batch.column("text"))
+            lengths += 1
+            ids, ends = np.full(lengths.sum(), end_id, np.uint32), np.cumsum(lengths) - 1
+            inside = np.ones(len(ids), bool)
+            inside[ends] = False
+            ids[inside] = found
+            width, sizes, checks, words = encode(ids)
             columns = {
                 "part": pa.array([part], pa.int32()),
                 "row": pa.array([row], pa.int32()),
-                "doc_ids": pa.ListArray.from_arrays(pa.array([0, len(found)], pa.int32()), batch.column("doc_id")),
-                "lengths": pa.array([np.array([len(x) for x in found], np.int32)]),
+                "doc_ids": pa.ListArray.from_arrays(pa.array([0, len(lengths)], pa.int32()), batch.column("doc_id")),
+                "lengths": pa.array([lengths.astype(np.int32)]),
                 "width": pa.array([width], pa.int32()),
                 "sizes": pa.array([sizes]),
                 "checks": pa.array([checks.astype(np.int64)]),

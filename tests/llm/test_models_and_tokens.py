@@ -5,6 +5,7 @@ from __future__ import annotations
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -13,6 +14,7 @@ from quotebars.llm.licenses import NOTICES, Templates, scan_licenses
 from quotebars.llm.packing import packed_documents, packing_plan
 from quotebars.llm.range_coder import decode, encode
 from quotebars.llm.token_store import read_token_ids, write_token_ids
+from quotebars.llm.tokens import ChunkEncoder
 from quotebars.llm.url_filter import judge_urls
 
 
@@ -22,6 +24,32 @@ def test_range_coder_round_trip(ids):
     assert (decode(len(ids), *encode(ids)) == ids).all()
 
 
+def test_frequent_ids_take_few_bits():
+    """Made-up ids without order, half of them one of four: about 9 bits each are needed."""
+    rng = np.random.default_rng(5)
+    ids = np.where(rng.random(400_000) < 0.5, rng.integers(0, 4, 400_000) * 9000, rng.integers(0, 16384, 400_000)).astype(np.uint32)
+    width, sizes, checks, words = encode(ids)
+    assert 32 * len(words) < 10.5 * len(ids)
+    assert (decode(len(ids), width, sizes, checks, words) == ids).all()
+
+
+def test_words_that_come_again_are_tokenized_once(tokenizer):
+    """Made-up texts in which few words come again and again, in several spellings."""
+    texts = ["Ab ab, AB!", None, "", " \n", "ab\tété 漢字 x<|endoftext|>y don't 12", "ß÷Ü 'S ab, 漢字"] * 50
+    encoder, model, asked = ChunkEncoder(tokenizer), Tokenizer.from_file(tokenizer), []
+
+    class Counted:
+        def tokenize(self, word):
+            asked.append(word)
+            return model.model.tokenize(word)
+
+    encoder._model = Counted()
+    ids, lengths = encoder.encode_column(pa.array(texts).slice(1))
+    expected = [model.encode(t or "", add_special_tokens=False).ids for t in texts[1:]]
+    assert lengths.tolist() == [len(x) for x in expected] and ids.tolist() == [i for x in expected for i in x]
+    assert asked and len(asked) == len(set(asked))
+
+
 def test_damaged_block_is_refused():
     width, sizes, checks, words = encode(np.arange(3000, dtype=np.uint32))
     words[5] ^= 1
