@@ -5,13 +5,16 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Entries that each cache of a worker process holds at most; a full one is emptied.
+#: Chunks that the cache of a worker process holds at most; a full one is emptied.
 CACHE = 400_000
+#: Words that each half of its word cache holds at most.
+WORDS = 300_000
 
 #: The split pattern of tokenizers with word ends, as their files state it.
 WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -49,12 +52,12 @@ class ChunkEncoder:
 
     def _word(self, word: str) -> bytes:
         """The ids of a word that ``_words`` lacks."""
-        if len(self._words) >= CACHE // 2:
+        if len(self._words) >= WORDS:
             self._older, self._words = self._words, {"\n": _END}
         ids = self._older.get(word)
         if ids is None:
             found = self._model.tokenize(word if word.isascii() else word.translate(self._spelling))
-            ids = b"".join([t.id.to_bytes(4, "little") for t in found])
+            ids = array("I", [t.id for t in found]).tobytes()
         self._words[word] = ids
         return ids
 
