@@ -11,6 +11,7 @@ keeps its first line.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, functions as F
 from quotebars.llm.components import connected_components, meeting_blocks
 from quotebars.llm.near_dedup import spanning_links
 from quotebars.llm.tables import MembershipFilter, unused, written
-from quotebars.llm.text import mix, slices
+from quotebars.llm.text import key_runs, mix, slices
 
 #: Lines are compared on shingles of so many bytes of the stripped line, with A-Z in lower case: a changed character costs four.
 COMPARED = 4
@@ -29,6 +30,10 @@ SHINGLE = 8
 #: An edit costs about twice as many long shingles as short ones, so lines of similarity 0.8 share about 0.62 of the long ones.
 #: Such lines agree on at least one band in 98 of 100 cases, those of similarity 0.9 almost always.
 BANDS, ROWS = 16, 3
+#: Band values are searched for equal ones in groups of about so many, and in at least so many groups.
+GROUPED, LEAST_GROUPS = 1_000_000, 200
+#: A band value and the line that has it.
+BAND_OF_LINE = np.dtype([("band", "<u8"), ("line", "<i8"), ("size", "<i4")])
 #: A block of lines that meet holds about so many bytes; a short line counts as ``LEAST_BYTES``, which bounds their number.
 BLOCK_BYTES, LEAST_BYTES = 500_000, 250
 #: All lines of a block of so many are compared in one go, together with other blocks.
@@ -62,30 +67,30 @@ def line_parts(lines: list[bytes]) -> Iterator[list[bytes]]:
     return (lines[start:stop] for start, stop in cache_parts(np.array([len(x) + SHINGLE for x in lines])))
 
 
-def line_hashes(lines: list[bytes], shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """A hash of each line's text, from :func:`line_shingles` of the lines."""
-    place = np.arange(len(shingles), dtype=np.uint64) - np.repeat(bounds[:, 0], np.diff(np.append(bounds[:, 0], len(shingles)))).astype(np.uint64)
-    lengths = np.array([len(x) for x in lines], np.uint64)
-    return mix(np.add.reduceat(shingles * (2 * place + np.uint64(1)), bounds.reshape(-1))[::2] + lengths).view(np.int64)
+def line_hashes(lines: list[bytes]) -> np.ndarray:
+    """A hash of each line's text."""
+    return np.frombuffer(b"".join([blake2b(x, digest_size=8).digest() for x in lines]), np.int64)
 
 
 def signatures(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The hash of each line's text and its ``BANDS`` band values."""
-    hashes, least = [], []
+    least = []
     for part in line_parts(lines):
         shingles, bounds = line_shingles(part)
-        hashes.append(line_hashes(part, shingles, bounds))
-        small, cuts = (shingles >> np.uint64(32)).astype(np.uint32), bounds.reshape(-1)
+        counts = bounds[:, 1] - bounds[:, 0]
+        starts = np.cumsum(counts) - counts
+        own = np.arange(int(counts.sum())) + np.repeat(bounds[:, 0] - starts, counts)  # leaves out what lies between lines
+        small = (shingles[own] >> np.uint64(32)).astype(np.uint32)
         hashed, found = np.empty_like(small), np.empty((BANDS * ROWS, len(part)), np.uint32)
         for k, (a, b) in enumerate(_RANDOM.T):
             np.multiply(small, a, out=hashed)
             hashed += b
-            found[k] = np.minimum.reduceat(hashed, cuts)[::2]
+            np.minimum.reduceat(hashed, starts, out=found[k])
         least.append(found)
     bands = np.zeros((BANDS, len(lines)), np.uint64)
     for k, values in enumerate(np.concatenate(least, axis=1)):
         bands[k // ROWS] = mix(bands[k // ROWS] + values + np.uint64(k + 1))
-    return np.concatenate(hashes), np.ascontiguousarray(bands.T)
+    return line_hashes(lines), np.ascontiguousarray(bands.T)
 
 
 def _cleaned(text: bytes | None) -> list[tuple[int, bytes]]:
@@ -110,32 +115,65 @@ def _all_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, rows, numbers, lines, which in _distinct_lines(batches):
         hashes, bands = signatures(lines)
         first = np.append(True, np.diff(np.maximum.accumulate(which)) > 0)  # where a line is new in this part
-        lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(first) * BANDS).astype(np.int32)), pa.array(bands.view(np.int64).reshape(-1)))
+        ends = np.append(0, np.cumsum(first) * bands.itemsize * BANDS).astype(np.int32)
+        packed = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(bands)])
         rows, sizes = pa.array(rows), np.array([len(x) for x in lines], np.int32)
         yield pa.record_batch(
-            [batch.column("doc_id").take(rows), batch.column("print").take(rows), pa.array(numbers, pa.int32()), pa.array(hashes[which]), pa.array(sizes[which]), lists],
+            [batch.column("doc_id").take(rows), batch.column("print").take(rows), pa.array(numbers, pa.int32()), pa.array(hashes[which]), pa.array(sizes[which]), packed],
             names=["doc_id", "print", "number", "line", "size", "bands"],
         )
 
 
+def packed_bands(batch: pa.RecordBatch, groups: int) -> pa.RecordBatch:
+    """The band values of a batch of lines, packed into one row for each group of values."""
+    bands = np.frombuffer(b"".join(batch.column("bands").to_pylist()), np.uint64)
+    found = np.empty(len(bands), BAND_OF_LINE)
+    found["band"] = bands
+    found["line"], found["size"] = (np.repeat(batch.column(c).to_numpy(), BANDS) for c in ("line", "size"))
+    group = (bands % np.uint64(groups)).astype(np.uint16 if groups < 2**16 else np.uint32)  # short numbers sort faster
+    order = np.argsort(group, kind="stable")
+    found, group = found[order], group[order]
+    cuts = np.flatnonzero(np.diff(group.astype(np.int64), prepend=-1, append=-1))
+    values = [found[start:stop].tobytes() for start, stop in zip(cuts, cuts[1:])]
+    return pa.record_batch([pa.array(group[cuts[:-1]].astype(np.int32)), pa.array(values, pa.binary())], names=["group", "values"])
+
+
+def shared_bands(found: np.ndarray) -> pa.RecordBatch:
+    """The different lines of each band value that has at least two; ``leader`` is the same for values with the same lines."""
+    bands = np.ascontiguousarray(found["band"])
+    order = np.argsort(bands)
+    bands = bands[order]
+    again = bands[1:] == bands[:-1]
+    found = found[order[np.append(again, False) | np.append(False, again)]]
+    found = found[np.lexsort((found["line"], found["band"]))]
+    found = found[np.append(True, (found["band"][1:] != found["band"][:-1]) | (found["line"][1:] != found["line"][:-1]))[: len(found)]]
+    firsts = np.flatnonzero(np.append(True, found["band"][1:] != found["band"][:-1])[: len(found)])
+    counts = np.diff(np.append(firsts, len(found)))
+    nodes = found["line"].astype(np.uint64)
+    leaders = mix(np.add.reduceat(mix(nodes), firsts) + counts.astype(np.uint64)) if len(firsts) else nodes
+    some = np.repeat(counts > 1, counts)
+    columns = np.repeat(leaders, counts).view(np.int64), found["line"], found["size"]
+    return pa.record_batch([pa.array(x[some]) for x in columns], names=["leader", "node", "size"])
+
+
 def line_buckets(lines: DataFrame) -> DataFrame:
-    """``(leader, node, size)``: the lines of each bucket of at least two; of buckets with the same lines, one."""
-    bands = lines.select("line", F.explode("bands").alias("band"))
-    shared = written(bands.groupBy("band").agg(F.min("line").alias("first"), F.max("line").alias("last")).where("first < last").select("band"), "line-bands")
-    wanted = MembershipFilter(shared)
+    """``(leader, node, size)``: the lines of each bucket of at least two; of buckets with the same lines, one.
+
+    The values of all bands are many times as many as the lines, and few of
+    them are shared.  They travel packed, a group of values together, and only
+    lines that share one become rows.
+    """
+    groups = max(LEAST_GROUPS, lines.count() * BANDS // GROUPED)
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (packed_bands(batch, groups) for batch in batches if batch.num_rows)
 
-    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values, rows = batch.column("bands").flatten(), pc.list_parent_indices(batch.column("bands"))
-            some = pa.array(np.flatnonzero(wanted(values.to_numpy())))
-            rows = rows.take(some)
-            yield pa.record_batch([values.take(some), batch.column("line").take(rows), batch.column("size").take(rows)], names=["leader", "node", "size"])
+    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in key_runs(batches, "group"):
+            yield shared_bands(np.frombuffer(b"".join(table.column("values").to_pylist()), BAND_OF_LINE))
 
-    found = lines.select("line", "size", "bands").where(F.size("bands") > 0).mapInArrow(repeated, "leader long, node long, size int")
-    members = written(found.join(shared.withColumnRenamed("band", "leader"), "leader", "left_semi").distinct(), "line-buckets")
-    same = (F.count("*"), F.min("node"), F.max("node"), F.bit_xor(F.xxhash64("node")))
-    buckets = members.groupBy("leader").agg(*(x.alias(f"same{k}") for k, x in enumerate(same)))
-    return members.join(buckets.groupBy(*(f"same{k}" for k in range(len(same)))).agg(F.min("leader").alias("leader")).select("leader"), "leader")
+    values = lines.select("line", "size", "bands").where(F.length("bands") > 0).mapInArrow(packed, "group int, values binary")
+    return values.repartition("group").sortWithinPartitions("group").mapInArrow(shared, "leader long, node long, size int").distinct()
 
 
 def whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -242,7 +280,7 @@ def similar_lines(docs: DataFrame, lines: DataFrame, similarity: float) -> DataF
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, _, _, found, _ in _distinct_lines(batches):
-            hashes = np.concatenate([line_hashes(part, *line_shingles(part)) for part in line_parts(found)])
+            hashes = line_hashes(found)
             some = np.flatnonzero(wanted(hashes))
             yield pa.record_batch([pa.array(hashes[some]), pa.array([found[k] for k in some], pa.binary())], names=["node", "content"])
 
@@ -263,21 +301,22 @@ def dedupe_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     not blank.
     """
     key = docs.schema["doc_id"].dataType.simpleString()
-    texts = docs.select("doc_id", "text", F.md5("text").alias("print"))
-    lines = written(texts.mapInArrow(_all_lines, f"doc_id {key}, print string, number int, line long, size int, bands array<long>"), "lines")
+    fingerprint = F.conv(F.substring(F.md5(docs["text"]), 1, 15), 16, 10).cast("long")  # lines carry it, so it is short
+    texts = docs.select("doc_id", "text", fingerprint.alias("print"))
+    lines = written(texts.mapInArrow(_all_lines, f"doc_id {key}, print long, number int, line long, size int, bands binary"), "lines")
     joined = connected_components(similar_lines(texts, lines, similarity))
-    group = F.coalesce("component", "line")
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "print", "number")
     firsts = lines.groupBy("line").agg(F.min(place).alias("place"))
-    classes = written(firsts.join(joined.withColumnRenamed("node", "line"), "line", "left").select("line", group.alias("group"), "place"), "line-groups")
-    keepers = classes.groupBy("group").agg(F.min("place").alias("keeper"))
+    classes = written(firsts.join(joined.withColumnRenamed("node", "line"), "line", "left").select("component", "place"), "line-groups")
+    keepers = classes.where("component IS NOT NULL").groupBy("component").agg(F.min("place").alias("keeper")).select("keeper")
+    keepers = keepers.unionByName(classes.where("component IS NULL").select(F.col("place").alias("keeper")))
     kept = keepers.select(F.col("keeper.doc_id").alias("doc_id"), F.col("keeper.print").alias("print"), F.col("keeper.number").alias("number"))
     kept = kept.groupBy("doc_id", "print").agg(F.collect_list("number").alias("numbers"))
 
-    same = (F.md5(docs["text"]) == kept["print"]) & docs["doc_id"].eqNullSafe(kept["doc_id"])
+    same = (fingerprint == kept["print"]) & docs["doc_id"].eqNullSafe(kept["doc_id"])
     lines, stays, kept_numbers = (unused(docs, name) for name in ("lines", "stays", "kept_numbers"))
     is_blank = lambda x: ~x.rlike(r"[^ \t-\r]")
-    out = docs.join(kept, same, "left").select(*(docs[c] for c in docs.columns), F.split(docs["text"], "\n", -1).alias(lines), kept["numbers"].alias(kept_numbers))
+    out = docs.join(kept.hint("shuffle_hash"), same, "left").select(*(docs[c] for c in docs.columns), F.split(docs["text"], "\n", -1).alias(lines), kept["numbers"].alias(kept_numbers))
     numbers = F.coalesce(F.col(kept_numbers), F.array().cast("array<int>"))
     out = out.withColumn(stays, F.filter(lines, lambda x, i: is_blank(x) | F.array_contains(numbers, i)))
     n_lines = F.size(F.filter(lines, lambda x: ~is_blank(x)))

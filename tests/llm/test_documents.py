@@ -6,13 +6,14 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from quotebars.llm import line_dedup
 from quotebars.llm.components import connected_components
 from quotebars.llm.decontaminate import benchmark_overlap
-from quotebars.llm.line_dedup import CACHED, cached_blocks, dedupe_lines, line_shingles, signatures
+from quotebars.llm.line_dedup import BAND_OF_LINE, BANDS, CACHED, cached_blocks, dedupe_lines, line_buckets, line_shingles, packed_bands, signatures
 from quotebars.llm.near_dedup import least_overlap, near_duplicates
 from quotebars.llm.quality import RULES, judge_quality, keep_good
 from quotebars.llm.repeats import remove_repeats
@@ -178,3 +179,19 @@ def test_blocks_of_lines_stay_whole_in_small_parts():
     found = [set(part.column("block").to_pylist()) for part in parts]
     assert sum(map(len, found)) == len(sizes)
     assert all(len(f) == 1 or part.num_rows * 17 <= CACHED for f, part in zip(found, parts))
+
+
+def test_band_values_travel_packed(spark):
+    rng = random.Random(3)
+    lines = [(n, 10 + n, [rng.randrange(2000) for _ in range(BANDS)]) for n in range(300)]
+    lines += [(7, 17, lines[7][2]), (1000, 5, lines[7][2])]  # a repeated line, and another one with the same bands
+    packed = [(line, size, np.array(bands, np.uint64).tobytes()) for line, size, bands in lines]
+    schema = pa.schema([("line", pa.int64()), ("size", pa.int32()), ("bands", pa.binary())])
+    rows = packed_bands(pa.record_batch([pa.array(x, f.type) for x, f in zip(zip(*packed), schema)], schema=schema), 20)
+    assert rows.num_rows == 20 and sum(map(len, rows.column("values").to_pylist())) == len(lines) * BANDS * BAND_OF_LINE.itemsize
+
+    want = {frozenset((line, size) for line, size, bands in lines if value in bands) for value in range(2000)}
+    found = {}
+    for r in line_buckets(spark.createDataFrame([*packed, (2000, 9, b"")], "line long, size int, bands binary")).collect():
+        found.setdefault(r.leader, []).append((r.node, r["size"]))
+    assert sorted(map(sorted, found.values())) == sorted(sorted(x) for x in want if len(x) > 1)
