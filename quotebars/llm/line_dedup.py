@@ -30,8 +30,8 @@ SHINGLE = 8
 #: An edit costs about twice as many long shingles as short ones, so lines of similarity 0.8 share about 0.62 of the long ones.
 #: Such lines agree on at least one band in 98 of 100 cases, those of similarity 0.9 almost always.
 BANDS, ROWS = 16, 3
-#: Band values are searched for equal ones in groups of about so many, and in at least so many groups.
-GROUPED, LEAST_GROUPS = 1_000_000, 200
+#: Band values are searched for equal ones in groups of about so many; those of so many lines are packed at a time.
+GROUPED, PACKED = 50_000, 50_000
 #: A band value and the line that has it.
 BAND_OF_LINE = np.dtype([("band", "<u8"), ("line", "<i8"), ("size", "<i4")])
 #: A block of lines that meet holds about so many bytes; a short line counts as ``LEAST_BYTES``, which bounds their number.
@@ -63,8 +63,8 @@ def cache_parts(sizes: np.ndarray) -> Iterator[tuple[int, int]]:
 
 
 def line_parts(lines: list[bytes]) -> Iterator[list[bytes]]:
-    """The lines in parts of ``CACHED`` bytes."""
-    return (lines[start:stop] for start, stop in cache_parts(np.array([len(x) + SHINGLE for x in lines])))
+    """The lines in parts of half of ``CACHED`` bytes, as signatures take two arrays of them."""
+    return (lines[start:stop] for start, stop in cache_parts(np.array([2 * (len(x) + SHINGLE) for x in lines])))
 
 
 def line_hashes(lines: list[bytes]) -> np.ndarray:
@@ -124,12 +124,12 @@ def _all_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def packed_bands(batch: pa.RecordBatch, groups: int) -> pa.RecordBatch:
-    """The band values of a batch of lines, packed into one row for each group of values."""
-    bands = np.frombuffer(b"".join(batch.column("bands").to_pylist()), np.uint64)
+def packed_bands(lines: pa.RecordBatch | pa.Table, groups: int) -> pa.RecordBatch:
+    """The band values of some lines, packed into one row for each group of values."""
+    bands = np.frombuffer(b"".join(lines.column("bands").to_pylist()), np.uint64)
     found = np.empty(len(bands), BAND_OF_LINE)
     found["band"] = bands
-    found["line"], found["size"] = (np.repeat(batch.column(c).to_numpy(), BANDS) for c in ("line", "size"))
+    found["line"], found["size"] = (np.repeat(lines.column(c).to_numpy(), BANDS) for c in ("line", "size"))
     group = (bands % np.uint64(groups)).astype(np.uint16 if groups < 2**16 else np.uint32)  # short numbers sort faster
     order = np.argsort(group, kind="stable")
     found, group = found[order], group[order]
@@ -163,10 +163,17 @@ def line_buckets(lines: DataFrame) -> DataFrame:
     them are shared.  They travel packed, a group of values together, and only
     lines that share one become rows.
     """
-    groups = max(LEAST_GROUPS, lines.count() * BANDS // GROUPED)
+    groups = 1 + lines.count() * BANDS // GROUPED
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (packed_bands(batch, groups) for batch in batches if batch.num_rows)
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            held.append(batch)
+            if sum(b.num_rows for b in held) >= PACKED:
+                yield packed_bands(pa.Table.from_batches(held), groups)
+                held = []
+        if held:
+            yield packed_bands(pa.Table.from_batches(held), groups)
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in key_runs(batches, "group"):
@@ -215,8 +222,8 @@ class LineSets:
         at = np.arange(len(rows)) + rows * (COMPARED - 1)
         keys = np.sort(rows.astype(np.uint64) << np.uint64(32) | words[at])  # several times as fast as numpy's unique
         self.keys = keys[np.append(True, keys[1:] != keys[:-1])] if len(keys) else keys
-        self.sizes = np.bincount((self.keys >> np.uint64(32)).astype(np.int64), minlength=len(lines))
-        self.ends = np.cumsum(self.sizes)
+        self.ends = np.searchsorted(self.keys, np.arange(1, len(lines) + 1, dtype=np.uint64) << np.uint64(32))
+        self.sizes = np.diff(self.ends, prepend=0)
 
     def __getitem__(self, row: int) -> np.ndarray:
         return self.keys[self.ends[row] - self.sizes[row] : self.ends[row]] & np.uint64(2**32 - 1)
@@ -284,7 +291,7 @@ def similar_lines(docs: DataFrame, lines: DataFrame, similarity: float) -> DataF
             some = np.flatnonzero(wanted(hashes))
             yield pa.record_batch([pa.array(hashes[some]), pa.array([found[k] for k in some], pa.binary())], names=["node", "content"])
 
-    contents = docs.mapInArrow(texts, "node long, content binary").dropDuplicates(["node"])
+    contents = docs.mapInArrow(texts, "node long, content binary").repartition("node").dropDuplicates(["node"])
     met = meeting_blocks(members, BLOCK_BYTES).join(contents, "node")
     return met.repartition("block").sortWithinPartitions("block", "side").mapInArrow(lambda batches: similar_in_blocks(batches, similarity), "a long, b long")
 
@@ -318,7 +325,7 @@ def dedupe_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     is_blank = lambda x: ~x.rlike(r"[^ \t-\r]")
     out = docs.join(kept.hint("shuffle_hash"), same, "left").select(*(docs[c] for c in docs.columns), F.split(docs["text"], "\n", -1).alias(lines), kept["numbers"].alias(kept_numbers))
     numbers = F.coalesce(F.col(kept_numbers), F.array().cast("array<int>"))
-    out = out.withColumn(stays, F.filter(lines, lambda x, i: is_blank(x) | F.array_contains(numbers, i)))
+    out = out.withColumn(stays, F.filter(lines, lambda x, i: F.array_contains(numbers, i) | is_blank(x)))
     n_lines = F.size(F.filter(lines, lambda x: ~is_blank(x)))
     return out.select(
         *(c for c in docs.columns if c not in ("text", "n_lines", "n_removed")),
